@@ -73,7 +73,9 @@ def _rel(value, digits: int):
     if isinstance(value, float) and not math.isnan(value) and value != 0 and math.isfinite(value):
         magnitude = math.floor(math.log10(abs(value)))
         return round(value, digits - 1 - magnitude) + 0.0
-    if isinstance(value, (list, tuple)) or hasattr(value, "asDict"):
+    if hasattr(value, "asDict"):
+        value = value.asDict()
+    if isinstance(value, (list, tuple)):
         return tuple(_rel(v, digits) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, _rel(v, digits)) for k, v in value.items()))
