@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number with an optional sign, fraction and exponent, such as 12, -3.50, .5 or
-# 1e3. Thousands separators, spreadsheet errors and NaN/Infinity words do not match.
-NUMBER_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# A plain decimal number with optional sign, fraction and exponent and optional white space
+# around it, such as 12, " -3.50 ", .5 or 1e3. Thousands separators, spreadsheet errors and
+# NaN/Infinity words do not match. At most 200 digits before the point and a two-digit exponent
+# keep every match below 1e300, so a matched number is always finite.
+NUMBER_TEXT = (r"^\s*([+-]?(?:[0-9]{1,200}(?:[.][0-9]*)?|[.][0-9]{1,200})(?:[eE][+-]?[0-9]{1,2})?)"
+               r"\s*$")
 
 _EDGE_SPACE = r"^\s+|\s+$"
-_MAX_DOUBLE = 1.7976931348623157e308
 
 
 def strip_space(text: Column) -> Column:
@@ -21,11 +23,11 @@ def strip_space(text: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """The finite number a text holds after trimming white space, else null.
 
-    Never fails, so one bad cell cannot stop a job running with ANSI mode on.
+    One regular-expression match per row extracts the number; text that does not match gives
+    an empty string, which ``try_cast`` turns into null. Never fails, so one bad cell cannot
+    stop a job running with ANSI mode on.
     """
-    trimmed = strip_space(text)
-    value = F.when(trimmed.rlike(NUMBER_TEXT), trimmed.cast("double"))
-    return F.when(value.between(-_MAX_DOUBLE, _MAX_DOUBLE), value)
+    return F.regexp_extract(text, NUMBER_TEXT, 1).try_cast("double")
 
 
 def cap_above(value: Column, cap: float) -> Column:
