@@ -79,6 +79,7 @@ def test_enriched_export_writes_three_outputs(spark, odd):
     lines = spark.read.text(f"{out}/text").count()
     assert lines == stored.count() == spark.read.option("header", True).csv(f"{out}/csv").count()
     assert stored.columns == ["REGIONID", "PRODUCT", "YEARWEEK", "QTY", "REGIONNAME"]
+    assert spark.read.table(e.ENRICHED_TABLE).count() == lines
 
 
 def test_text_lines_null_and_fields(spark, scratch):

@@ -9,7 +9,7 @@ from weekcast.functions import parse_number
 from weekcast.operators import cleaning, enrich
 from weekcast.plans.common import NUMBER_OK_SQL, QTY_NUM_SQL
 from weekcast.settings import job_folder
-from weekcast.sources import files
+from weekcast.sources import catalog, files
 from weekcast.sources.jdbc import write_jdbc
 from weekcast.sources.tables import read_table
 
@@ -17,6 +17,7 @@ RAW_COLUMNS = ["regionid", "product", "yearweek", "qty", "idx"]
 SELLOUT_COLUMNS = ["regionid", "productgroup", "product", "item", "yearweek", "year", "week",
                    "qty", "target", "idx", "loaded_at"]
 REGION_COLUMNS = ["regionid", "regionname", "ap1id", "ap1name"]
+ENRICHED_TABLE = "enriched_sales"
 QUOTE_COLUMNS = ["quote_id", "product_id", "regionid", "yearweek", "channel", "price",
                  "discount_rate"]
 
@@ -75,13 +76,14 @@ def validate_sellout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_enriched_export(spark: SparkSession, sales: DataFrame, regions: DataFrame, out: str,
-                          jdbc: dict | None = None) -> DataFrame:
+                          table: str | None = None, jdbc: dict | None = None) -> DataFrame:
     """Region names added to sell-out, computed once and exported three ways.
 
-    The join is written once to ``out/enriched``; the database table (when ``jdbc`` gives
-    ``url``, ``table`` and ``properties``), the single UTF-8 CSV file with header
-    (``out/csv``) and the comma-joined text file (``out/text``) are all written from that
-    stored table, so the join never runs twice.
+    The join is written once to ``out/enriched``. From that stored copy the job overwrites the
+    table (a catalog table named ``table`` stored at ``out/table``, and a database table when
+    ``jdbc`` gives ``url``, ``table`` and ``properties``), writes exactly one UTF-8 CSV file with
+    header (``out/csv``) and one comma-joined text file (``out/text``), so the join never runs
+    twice.
     """
     rows = sales.select("regionid", "product", "yearweek", parse_number(F.col("qty")).alias("qty"))
     joined = enrich.join_region(rows, regions, "left")
@@ -89,6 +91,8 @@ def build_enriched_export(spark: SparkSession, sales: DataFrame, regions: DataFr
         joined.select("regionid", "product", "yearweek", "qty", "regionname"), "upper")
     enriched.write.mode("overwrite").parquet(f"{out}/enriched")
     stored = spark.read.parquet(f"{out}/enriched")
+    if table:
+        catalog.overwrite_table(stored, table, f"{out}/table")
     if jdbc:
         write_jdbc(stored, jdbc["url"], jdbc["table"], jdbc["properties"])
     files.write_csv(stored, f"{out}/csv", header=True, encoding="UTF-8", single_file=True)
@@ -101,7 +105,8 @@ def export_enriched_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Sell-out with region names, exported as a table, one CSV file and one text file."""
     return build_enriched_export(spark, read_table(spark, folder, "weekly_sellout"),
                                  read_table(spark, folder, "region_master"),
-                                 job_folder(spark, "export_enriched_sales"))
+                                 job_folder(spark, "export_enriched_sales"),
+                                 table=ENRICHED_TABLE)
 
 
 def export_csv_parts(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,3 +168,5 @@ SELECT concat_ws(',', """ + ", ".join(
     f"coalesce(CAST({c} AS VARCHAR), 'null')" for c in QUOTE_COLUMNS) + """) AS line
 FROM price_quotes
 """
+
+COPY_SALES_TABLE_SQL = "SELECT " + ", ".join(SELLOUT_COLUMNS) + " FROM weekly_sellout"
