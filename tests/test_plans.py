@@ -67,7 +67,10 @@ def test_large_master_is_not_broadcast(spark, small):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_window_jobs_shuffle_rows_once(spark, small):
-    for job in (seasonal.seasonal_ratios, seasonal.moving_average, series.series_position):
+def test_window_jobs_shuffle_series_once_after_combining_copies(spark, small):
+    for job in (seasonal.seasonal_ratios, seasonal.moving_average):
         plan = plan_of(job(spark, small))
-        assert plan.count("Exchange hashpartitioning") == 1, (job.__name__, plan)
+        assert plan.count("Exchange hashpartitioning") == 2, (job.__name__, plan)
+        assert "partial_count" in plan, job.__name__
+    plan = plan_of(series.series_position(spark, small))
+    assert plan.count("Exchange hashpartitioning") == 2 and "partial_count" in plan, plan

@@ -84,8 +84,11 @@ def test_scaling_below_cap_keeps_ratios(spark):
     assert ratios(base) == ratios(scaled)
 
 
-def test_index_plan_has_one_exchange(spark, small):
+def test_index_plan_combines_copies_then_shuffles_series_once(spark, small):
     df = seasonal.seasonality_index_annual(spark, small)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 1, plan
+    # One exchange after the map-side count of repeated rows, one on the series key that the
+    # windows and the per-week aggregate share.
+    assert plan.count("Exchange hashpartitioning") == 2, plan
+    assert "partial_count" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan

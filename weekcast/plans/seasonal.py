@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.operators import cleaning, filters
+from weekcast.operators import cleaning, filters, runs
 from weekcast.operators import seasonality as sz
 from weekcast.plans.common import (
     QTY_NUM_SQL,
@@ -48,7 +48,8 @@ def build_seasonality_index(spark: SparkSession, sales: DataFrame, out: str,
     overwrite_table(checked.where(F.col("reason").isNotNull()), f"{out}/quarantine")
     rows = sz.seasonal_input(sales, cap, max_week)
     overwrite_table(sz.short_series(rows, order), f"{out}/short_series")
-    index = sz.seasonal_index(sz.seasonal_ratios(rows, order)).select(*INDEX_COLUMNS)
+    ratios = sz.compressed_ratios(rows, order)
+    index = sz.seasonal_index(ratios, weight=runs.WEIGHT).select(*INDEX_COLUMNS)
     return written(spark, index, f"{out}/index")
 
 
@@ -64,21 +65,23 @@ def seasonality_for_products(spark: SparkSession, folder: str,
     sales = cleaning.normalize_columns(read_table(spark, folder, "weekly_sellout"), "lower")
     chosen = filters.only_members(sales, "product", products)
     rows = sz.seasonal_input(chosen, CAP, MAX_WEEK)
-    index = sz.seasonal_index(sz.seasonal_ratios(rows, ORDER)).select(*INDEX_COLUMNS)
+    ratios = sz.compressed_ratios(rows, ORDER)
+    index = sz.seasonal_index(ratios, weight=runs.WEIGHT).select(*INDEX_COLUMNS)
     return written(spark, index, job_folder(spark, "seasonality_for_products", "index"))
 
 
 def seasonal_ratios(spark: SparkSession, folder: str) -> DataFrame:
     """Per usable row: capped volume, its centred 17-row moving average and their ratio."""
     rows = sz.seasonal_input(read_table(spark, folder, "weekly_sellout"), CAP, MAX_WEEK)
-    return sz.seasonal_ratios(rows, ORDER).select(
+    return runs.expand(sz.compressed_ratios(rows, ORDER)).select(
         "regionid", "product", "yearweek", "week", "volume", "ma", "ratio")
 
 
 def seasonality_index_annual(spark: SparkSession, folder: str) -> DataFrame:
     """Seasonal index over the 2 x 52 centred moving average."""
     rows = sz.seasonal_input(read_table(spark, folder, "weekly_sellout"), CAP, MAX_WEEK)
-    return sz.seasonal_index(sz.seasonal_ratios(rows, ANNUAL_ORDER)).select(*INDEX_COLUMNS)
+    ratios = sz.compressed_ratios(rows, ANNUAL_ORDER)
+    return sz.seasonal_index(ratios, weight=runs.WEIGHT).select(*INDEX_COLUMNS)
 
 
 def _usable(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,22 +89,32 @@ def _usable(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.usable_sales(sales).select("regionid", "product", "yearweek", "qty", "idx")
 
 
+def _smoothed(spark: SparkSession, folder: str, order: int, complete_only: bool) -> DataFrame:
+    """Moving average of usable quantities, repeats compressed before the shuffle and expanded
+    again afterwards, so every usable row gets its own output row."""
+    keys = list(sz.SERIES_KEYS)
+    rows = _usable(spark, folder).select(*keys, "yearweek", "qty")
+    compact = runs.compress_copies(rows, "qty", order, keys, ["yearweek"])
+    out = sz.moving_average(compact, "qty", order, complete_only=complete_only,
+                            weight=runs.WEIGHT)
+    return runs.expand(out)
+
+
 def moving_average(spark: SparkSession, folder: str) -> DataFrame:
     """Full-length centred 17-row moving average of quantity, shortened at both ends."""
-    out = sz.moving_average(_usable(spark, folder), "qty", ORDER)
-    return out.select("regionid", "product", "yearweek", "qty", "ma")
+    return _smoothed(spark, folder, ORDER, False).select(
+        "regionid", "product", "yearweek", "qty", "ma")
 
 
 def moving_average_complete(spark: SparkSession, folder: str) -> DataFrame:
     """Centred 17-row moving average only where the full window exists."""
-    out = sz.moving_average(_usable(spark, folder), "qty", ORDER, complete_only=True)
-    return out.select("regionid", "product", "yearweek", "ma")
+    return _smoothed(spark, folder, ORDER, True).select("regionid", "product", "yearweek", "ma")
 
 
 def moving_average_even_complete(spark: SparkSession, folder: str) -> DataFrame:
     """Centred 2 x 52 moving average only where the full weighted window exists."""
-    out = sz.moving_average(_usable(spark, folder), "qty", ANNUAL_ORDER, complete_only=True)
-    return out.select("regionid", "product", "yearweek", "ma")
+    return _smoothed(spark, folder, ANNUAL_ORDER, True).select(
+        "regionid", "product", "yearweek", "ma")
 
 
 def weekly_profile(spark: SparkSession, folder: str) -> DataFrame:

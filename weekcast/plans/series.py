@@ -47,10 +47,13 @@ def ratio_to_mean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def series_position(spark: SparkSession, folder: str) -> DataFrame:
-    """Zero-based position in the series, ordered by period as an integer, quantity and id."""
-    order = [F.col("yearweek").cast("int"), F.col("qty"), F.col("idx")]
-    return stats.series_position(usable_rows(spark, folder), order).select(
-        "regionid", "product", "yearweek", "idx", "qty", "position")
+    """Zero-based position in the series, ordered by period as an integer, quantity and id.
+
+    Copies of a load (same id) are counted once before the shuffle and expanded afterwards.
+    """
+    rows = usable_rows(spark, folder).withColumn("_period", F.col("yearweek").cast("int"))
+    ranked = stats.series_position_of_runs(rows, ["_period", "qty", "idx", "yearweek"])
+    return ranked.select("regionid", "product", "yearweek", "idx", "qty", "position")
 
 
 def collect_series(spark: SparkSession, folder: str) -> DataFrame:
