@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,10 +48,21 @@ def build_seasonality_index(spark: SparkSession, sales: DataFrame, out: str,
     checked = cleaning.check_sales(sales, max_week=max_week)
     overwrite_table(checked.where(F.col("reason").isNotNull()), f"{out}/quarantine")
     rows = sz.seasonal_input(sales, cap, max_week)
-    overwrite_table(sz.short_series(rows, order), f"{out}/short_series")
-    ratios = sz.compressed_ratios(rows, order)
-    index = sz.seasonal_index(ratios, weight=runs.WEIGHT).select(*INDEX_COLUMNS)
-    return written(spark, index, f"{out}/index")
+    # Short series go through the windows too, so one pass over the rows yields both the index
+    # and the report of series too short for it; the per-week result is small and kept while
+    # the two tables are written from it.
+    ratios = sz.compressed_ratios(rows, order, on_short="keep", size="n_rows")
+    weekly = sz.seasonal_index(ratios, weight=runs.WEIGHT, size="n_rows")
+    weekly = weekly.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        index = written(spark, weekly.where(F.col("n_rows") >= order).select(*INDEX_COLUMNS),
+                        f"{out}/index")
+        short = (weekly.where(F.col("n_rows") < order)
+                 .groupBy(*sz.SERIES_KEYS).agg(F.max("n_rows").alias("n_rows")))
+        overwrite_table(short, f"{out}/short_series")
+    finally:
+        weekly.unpersist()
+    return index
 
 
 def seasonality_index(spark: SparkSession, folder: str) -> DataFrame:
