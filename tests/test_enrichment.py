@@ -151,3 +151,13 @@ def test_approximate_profiles_within_bounds(spark, odd):
             ranks = [i + 1 for i, x in enumerate(v) if x == got]
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * len(v))
         assert row.p50 <= row.p95
+
+
+def test_doubles_print_plainly(spark):
+    from weekcast.functions import double_text
+
+    values = [2620.0, 0.05, 1e7, 7784980.0, -12345678.5, 0.1 + 0.2, 1e-5, 123.0, 1e25, None]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r.t for r in df.select(double_text(F.col("v")).alias("t")).collect()]
+    assert got == ["2620.0", "0.05", "10000000.0", "7784980.0", "-12345678.5",
+                   "0.30000000000000004", "0.00001", "123.0", "1.0E25", None]

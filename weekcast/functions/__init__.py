@@ -1,6 +1,12 @@
 """Column expressions shared by the operators: number parsing, capping and week labels."""
 
-from weekcast.functions.numbers import cap_above, parse_number, round_half_up_units, strip_space
+from weekcast.functions.numbers import (
+    cap_above,
+    double_text,
+    parse_number,
+    round_half_up_units,
+    strip_space,
+)
 from weekcast.functions.periods import (
     digits_to_int,
     is_six_digits,
@@ -14,6 +20,7 @@ from weekcast.functions.periods import (
 __all__ = [
     "cap_above",
     "digits_to_int",
+    "double_text",
     "is_six_digits",
     "parse_label",
     "parse_number",

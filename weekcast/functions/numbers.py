@@ -45,3 +45,17 @@ def round_half_up_units(value: Column, digits: int) -> Column:
     keeps later sums exact.
     """
     return F.floor(value * F.lit(10.0**digits) + F.lit(0.5))
+
+
+def double_text(value: Column) -> Column:
+    """A double as plain decimal text in shortest round-trip form, such as 2620.0 or 0.05.
+
+    Spark's text form of a double already has the shortest digits but switches to scientific
+    notation outside 0.001 to 10 million (1.0E7). Those values are re-spelt without exponent by
+    an exact text-to-decimal conversion of the same digits; values beyond the decimal range keep
+    the scientific form.
+    """
+    text = value.cast("string")
+    exact = text.try_cast("decimal(38,18)").cast("string")
+    trimmed = F.regexp_replace(F.regexp_replace(exact, "0+$", ""), "[.]$", ".0")
+    return F.when(text.contains("E"), F.coalesce(trimmed, text)).otherwise(text)

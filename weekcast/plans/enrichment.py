@@ -96,8 +96,7 @@ def build_enriched_export(spark: SparkSession, sales: DataFrame, regions: DataFr
     if jdbc:
         write_jdbc(stored, jdbc["url"], jdbc["table"], jdbc["properties"])
     files.write_csv(stored, f"{out}/csv", header=True, encoding="UTF-8", single_file=True)
-    stored.repartition(1).select(files.delimited_line(stored.columns).alias("value")) \
-        .write.mode("overwrite").text(f"{out}/text")
+    files.write_text(stored, f"{out}/text", single_file=True)
     return stored
 
 
@@ -112,7 +111,7 @@ def export_enriched_sales(spark: SparkSession, folder: str) -> DataFrame:
 def export_csv_parts(spark: SparkSession, folder: str) -> DataFrame:
     """The sell-out table written as CSV parts with a header, read back as text."""
     out = job_folder(spark, "export_csv_parts", "csv")
-    files.write_csv(read_table(spark, folder, "weekly_sellout"), out, header=True)
+    files.write_csv(files.as_text(read_table(spark, folder, "weekly_sellout")), out, header=True)
     return files.read_back_csv(spark, out, SELLOUT_COLUMNS)
 
 
