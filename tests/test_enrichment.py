@@ -161,3 +161,25 @@ def test_doubles_print_plainly(spark):
     got = [r.t for r in df.select(double_text(F.col("v")).alias("t")).collect()]
     assert got == ["2620.0", "0.05", "10000000.0", "7784980.0", "-12345678.5",
                    "0.30000000000000004", "0.00001", "123.0", "1.0E25", None]
+
+
+def test_readers_keep_file_names(spark, scratch):
+    import os
+
+    from weekcast.plans import uploads
+
+    # Made-up upload files; one name holds a '+' and a space.
+    for name, body in [("sales/a+b c.csv", "regionid,productgroup,yearweek,qty\nR1,G,201601,5\n"),
+                       ("notes/n.txt", "hello\n\n  world, \"x\"\n")]:
+        path = os.path.join(scratch, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(body)
+    rows = uploads.read_sales_files(spark, scratch).collect()
+    assert [(r.file_name, r.regionid, r.qty) for r in rows] == [("sales/a+b c.csv", "R1", "5")]
+    lines = [tuple(r) for r in uploads.read_note_lines(spark, scratch).collect()]
+    assert sorted(lines) == [("notes/n.txt", ""), ("notes/n.txt", "  world, \"x\""),
+                             ("notes/n.txt", "hello")]
+    csv_rows = uploads.notes_to_csv(spark, scratch, os.path.join(scratch, "out")).collect()
+    assert sorted(tuple(r) for r in csv_rows) == [("notes/n.txt", 1, "hello"),
+                                                   ("notes/n.txt", 2, '"world, \\"x\\""')]
