@@ -24,3 +24,16 @@ def test_restated_keys_keep_one_row(spark, odd):
     latest = loads.latest_loads(spark, odd)
     assert latest.where("n_rows > 1").count() > 0
     assert latest.count() == latest.select(*loads.KEY).distinct().count()
+
+
+def test_load_order_sorts_like_time_then_id(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    stamps = [dt.datetime(1960, 1, 1), dt.datetime(2017, 5, 1, 8), dt.datetime(2017, 5, 1, 8),
+              dt.datetime(2099, 12, 31)]
+    ids = [5, -3, 9223372036854775807, 0]
+    df = spark.createDataFrame(list(zip(stamps, ids)), "t timestamp, i long")
+    got = [(r.t, r.i) for r in df.orderBy(loads.load_order(F.col("t"), F.col("i"))).collect()]
+    assert got == sorted(zip(stamps, ids))

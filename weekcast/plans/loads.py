@@ -8,7 +8,7 @@ correct.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.functions import cap_above, week_text
@@ -21,6 +21,20 @@ from weekcast.sources.tables import read_table
 KEY = ["regionid", "product", "yearweek"]
 
 
+def load_order(loaded_at: Column, idx: Column) -> Column:
+    """(loaded_at, idx) packed into one exact decimal that sorts the same way.
+
+    Microseconds since the epoch times 10^20 plus the id shifted to be non-negative (below
+    2^64 < 10^20) fit in 38 digits for any timestamp Spark can hold. One fixed-width ordering
+    value lets ``max_by`` keep fixed-width buffers, so Spark aggregates with its hash aggregate
+    (and combines on every task) instead of sorting all rows.
+    """
+    wide = "decimal(38,0)"
+    micros = F.unix_micros(loaded_at).cast(wide)
+    shifted = idx.cast(wide) + F.lit(str(2**63)).cast(wide)
+    return micros * F.lit(str(10**20)).cast(wide) + shifted
+
+
 def latest_load_rows(sales: DataFrame) -> DataFrame:
     """One row per usable (region, product, week): the quantity of its latest load.
 
@@ -28,10 +42,14 @@ def latest_load_rows(sales: DataFrame) -> DataFrame:
     shuffle and a key loaded many times costs one row per task. ``n_rows`` counts the usable
     rows of the key, copies included.
     """
-    rows = cleaning.usable_sales(sales)
-    latest = F.max_by(F.struct("idx", "loaded_at", "qty"), F.struct("loaded_at", "idx"))
-    out = rows.groupBy(*KEY).agg(latest.alias("_latest"), F.count(F.lit(1)).alias("n_rows"))
-    return out.select(*KEY, "_latest.idx", "_latest.loaded_at", "_latest.qty", "n_rows")
+    rows = cleaning.usable_sales(sales).withColumn(
+        "_order", load_order(F.col("loaded_at"), F.col("idx")))
+    out = rows.groupBy(*KEY).agg(
+        F.max_by("idx", "_order").alias("idx"),
+        F.max_by("loaded_at", "_order").alias("loaded_at"),
+        F.max_by("qty", "_order").alias("qty"),
+        F.count(F.lit(1)).alias("n_rows"))
+    return out.select(*KEY, "idx", "loaded_at", "qty", "n_rows")
 
 
 def latest_loads(spark: SparkSession, folder: str) -> DataFrame:
