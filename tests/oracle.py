@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-from collections import Counter
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -43,32 +42,47 @@ def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
 
 
 def assert_same_rows(df: DataFrame, folder: str, sql: str, digits: int = 6,
-                     ordered: bool = False) -> int:
+                     ordered: bool = False, rel_tol: float = 1e-9) -> int:
     """Asserts that ``df`` and the SQL return the same rows (as a multiset unless ``ordered``).
 
-    Doubles are compared after rounding to ``digits`` relative places, which absorbs the
-    different summation orders of the two engines.
+    Rows are sorted on a key with doubles rounded to ``digits`` significant places, then
+    compared pair by pair with a relative tolerance, which absorbs the different summation
+    orders of the two engines (also where a value lies on a rounding boundary).
     """
     got_cols, got = spark_rows(df)
     want_cols, want = duckdb_rows(folder, sql)
     assert [c.lower() for c in got_cols] == [c.lower() for c in want_cols], (got_cols, want_cols)
+    assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
 
     def key(row):
-        return tuple(_rel(v, digits) for v in row)
-
-    g = [key(r) for r in got]
-    w = [key(r) for r in want]
-    if ordered:
-        assert g == w
-    else:
-        diff_g = Counter(g) - Counter(w)
-        diff_w = Counter(w) - Counter(g)
-        assert not diff_g and not diff_w, (
-            f"{len(got)} vs {len(want)} rows; only in Spark: {list(diff_g.items())[:5]}; "
-            f"only in SQL: {list(diff_w.items())[:5]}")
+        return repr(tuple(_rel(v, digits) for v in row))
+
+    if not ordered:
+        got = sorted(got, key=key)
+        want = sorted(want, key=key)
+    for g, w in zip(got, want):
+        assert _close(g, w, rel_tol), f"Spark row {g} differs from SQL row {w}"
     return len(got)
 
 
+def _close(a, b, rel_tol: float) -> bool:
+    if hasattr(a, "asDict"):
+        a = a.asDict()
+    if hasattr(b, "asDict"):
+        b = b.asDict()
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is None and b is None
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel_tol, abs_tol=1e-12)
+    if isinstance(a, dict) and isinstance(b, dict):
+        return a.keys() == b.keys() and all(_close(a[k], b[k], rel_tol) for k in a)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y, rel_tol) for x, y in zip(a, b))
+    return a == b
+
+
 def _rel(value, digits: int):
     if isinstance(value, float) and not math.isnan(value) and value != 0 and math.isfinite(value):
         magnitude = math.floor(math.log10(abs(value)))
