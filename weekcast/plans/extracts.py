@@ -14,7 +14,14 @@ from pyspark.sql import types as T
 
 from weekcast.functions import parse_number, week_number, year_number
 from weekcast.operators import cleaning, enrich, filters, reshape
-from weekcast.plans.common import NUMBER_OK_SQL, QTY_NUM_SQL, USABLE_SQL, WEEK_INT_SQL, written
+from weekcast.plans.common import (
+    NUMBER_OK_SQL,
+    QTY_NUM_SQL,
+    USABLE_SQL,
+    WEEK_INT_SQL,
+    overwrite_table,
+    written,
+)
 from weekcast.settings import job_folder
 from weekcast.sources.tables import read_table
 
@@ -195,7 +202,7 @@ def build_uplift_extract(spark: SparkSession, sales: DataFrame, out: str,
     """Writes the uplift extract (five declared columns) and its rejected rows under ``out``."""
     checked = cleaning.check_sales(sales)
     rejected = checked.where(F.col("reason").isin(cleaning.BAD_PERIOD, cleaning.BAD_QTY))
-    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+    overwrite_table(rejected, f"{out}/rejected", few_rows=True)
     rows = cleaning.usable_sales(sales)
     rows = filters.from_year(rows, min_year)
     rows = filters.exclude_weeks(rows, weeks)

@@ -46,7 +46,8 @@ def build_seasonality_index(spark: SparkSession, sales: DataFrame, out: str,
     * ``out/index``: one row per region, product and week, overwritten on every run.
     """
     checked = cleaning.check_sales(sales, max_week=max_week)
-    overwrite_table(checked.where(F.col("reason").isNotNull()), f"{out}/quarantine")
+    overwrite_table(checked.where(F.col("reason").isNotNull()), f"{out}/quarantine",
+                    few_rows=True)
     rows = sz.seasonal_input(sales, cap, max_week)
     # Short series go through the windows too, so one pass over the rows yields both the index
     # and the report of series too short for it; the per-week result is small and kept while
@@ -59,7 +60,7 @@ def build_seasonality_index(spark: SparkSession, sales: DataFrame, out: str,
                         f"{out}/index")
         short = (weekly.where(F.col("n_rows") < order)
                  .groupBy(*sz.SERIES_KEYS).agg(F.max("n_rows").alias("n_rows")))
-        overwrite_table(short, f"{out}/short_series")
+        overwrite_table(short, f"{out}/short_series", few_rows=True)
     finally:
         weekly.unpersist()
     return index
