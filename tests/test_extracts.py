@@ -111,3 +111,14 @@ def test_split_key_corrupts_ids_with_separator(spark):
     parts = reshape.split_series_key(keyed, ["r", "p"]).collect()
     assert [(r.keycol, r.r, r.p) for r in parts] == [
         ("A00_0046_P1", "A00", "0046"), ("A1_P2", "A1", "P2"), (None, None, None)]
+
+
+def test_query_tables_binds_dataframes(spark, small):
+    from weekcast.sources.sql import query_tables
+    from weekcast.sources.tables import read_table
+
+    sales = read_table(spark, small, "weekly_sellout")
+    regions = read_table(spark, small, "region_master")
+    got = query_tables(spark, "SELECT count(*) AS n FROM {s} JOIN {r} USING (regionid)",
+                       s=sales, r=regions).first().n
+    assert got == sales.join(regions, "regionid").count()

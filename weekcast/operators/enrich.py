@@ -1,6 +1,6 @@
 """Enrichment of sales rows with product and region master data.
 
-Masters are small next to sales, but they are not bounded by contract (the region master grows
+Masters are small next to sales, but nothing bounds them (the region master grows
 with the business). A master is broadcast only after its row count is checked against a limit;
 above it the join is a shuffle join, where adaptive execution splits the partitions of very
 popular keys. Master keys are not de-duplicated: a key listed twice matches twice.

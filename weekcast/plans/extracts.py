@@ -238,7 +238,11 @@ def build_series_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_series_key(spark: SparkSession, folder: str) -> DataFrame:
-    """The key split again on '_' into region and product parts, as the original job did."""
+    """The key split again on '_' into region and product parts.
+
+    A region id that itself holds '_' comes out split in the wrong place; that is what splitting
+    such keys does, and the job shows it.
+    """
     keyed = reshape.build_series_key(_sales(spark, folder), ["regionid", "product"])
     return reshape.split_series_key(keyed, ["region_part", "product_part"]).select(
         "idx", "keycol", "region_part", "product_part")

@@ -1,4 +1,4 @@
-"""Database tables over JDBC, and SQL over named tables.
+"""Database tables over JDBC.
 
 Connection details (URL, user, password, driver) always come from the caller.
 """
@@ -71,12 +71,3 @@ def copy_jdbc_table(spark: SparkSession, url: str, source: str, target_url: str,
 
         write_csv(copied, csv_path)
     return copied
-
-
-def query_tables(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
-    """Runs ``sql`` in which ``{name}`` stands for the DataFrame passed as keyword ``name``.
-
-    The tables are bound to this one statement rather than registered as session-wide temporary
-    views, so concurrent jobs on one session cannot see each other's names.
-    """
-    return spark.sql(sql, **tables)
