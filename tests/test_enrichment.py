@@ -183,3 +183,12 @@ def test_readers_keep_file_names(spark, scratch):
     csv_rows = uploads.notes_to_csv(spark, scratch, os.path.join(scratch, "out")).collect()
     assert sorted(tuple(r) for r in csv_rows) == [("notes/n.txt", 1, "hello"),
                                                    ("notes/n.txt", 2, '"world, \\"x\\""')]
+
+
+def test_jdbc_copy_onto_itself_is_refused_before_connecting(spark):
+    from weekcast.sources.jdbc import copy_jdbc_table
+
+    # The URL is made up for the test; the refusal must come before any connection attempt.
+    url = "jdbc:made-up://nowhere/db"
+    with pytest.raises(ValueError):
+        copy_jdbc_table(spark, url, "sales.SELLOUT", url, " sales.sellout ", {"user": "x"})
