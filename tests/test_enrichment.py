@@ -192,3 +192,14 @@ def test_jdbc_copy_onto_itself_is_refused_before_connecting(spark):
     url = "jdbc:made-up://nowhere/db"
     with pytest.raises(ValueError):
         copy_jdbc_table(spark, url, "sales.SELLOUT", url, " sales.sellout ", {"user": "x"})
+
+
+def test_publish_refuses_managed_tables(spark):
+    from weekcast.sources.catalog import publish_table
+
+    spark.sql("DROP TABLE IF EXISTS managed_probe")
+    spark.createDataFrame([(1,)], "x int").write.saveAsTable("managed_probe")
+    with pytest.raises(ValueError):
+        publish_table(spark, "managed_probe", "/unused")
+    assert spark.read.table("managed_probe").count() == 1
+    spark.sql("DROP TABLE managed_probe")

@@ -79,11 +79,11 @@ def build_enriched_export(spark: SparkSession, sales: DataFrame, regions: DataFr
                           table: str | None = None, jdbc: dict | None = None) -> DataFrame:
     """Region names added to sell-out, computed once and exported three ways.
 
-    The join is written once to ``out/enriched``. From that stored copy the job overwrites the
-    table (a catalog table named ``table`` stored at ``out/table``, and a database table when
-    ``jdbc`` gives ``url``, ``table`` and ``properties``), writes exactly one UTF-8 CSV file with
-    header (``out/csv``) and one comma-joined text file (``out/text``), so the join never runs
-    twice.
+    The join is written once to ``out/enriched``. That stored copy becomes the table (catalog
+    table ``table`` is pointed at it, replacing the previous one, and a database table is
+    overwritten from it when ``jdbc`` gives ``url``, ``table`` and ``properties``), and the single
+    UTF-8 CSV file with header (``out/csv``) and the comma-joined text file (``out/text``) are
+    written from it, so the join never runs twice.
     """
     rows = sales.select("regionid", "product", "yearweek", parse_number(F.col("qty")).alias("qty"))
     joined = enrich.join_region(rows, regions, "left")
@@ -92,7 +92,7 @@ def build_enriched_export(spark: SparkSession, sales: DataFrame, regions: DataFr
     enriched.write.mode("overwrite").parquet(f"{out}/enriched")
     stored = spark.read.parquet(f"{out}/enriched")
     if table:
-        catalog.overwrite_table(stored, table, f"{out}/table")
+        catalog.publish_table(spark, table, f"{out}/enriched")
     if jdbc:
         write_jdbc(stored, jdbc["url"], jdbc["table"], jdbc["properties"])
     files.write_csv(stored, f"{out}/csv", header=True, encoding="UTF-8", single_file=True)

@@ -25,6 +25,21 @@ def overwrite_table(df: DataFrame, name: str, path: str) -> DataFrame:
     return df.sparkSession.read.table(name)
 
 
+def publish_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Points catalog table ``name`` at the Parquet files already stored at ``path``.
+
+    Replaces an external table of that name (dropping it leaves its files alone); no data is
+    copied, so publishing a large stored result costs only a catalog update. A managed table of
+    that name is refused, because dropping it would delete files this job did not write.
+    """
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table; refusing to replace it")
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+    return spark.read.table(name)
+
+
 def copy_table(spark: SparkSession, source: str, target: str, target_path: str,
                csv_path: str | None = None) -> DataFrame:
     """Copies catalog table ``source`` to ``target`` and optionally to a CSV folder with header.
