@@ -34,6 +34,7 @@ MAX_WEEK = 52
 CHOSEN_PRODUCTS = ("P34015", "P51139", "P14624")
 
 INDEX_COLUMNS = ["regionid", "product", "week", "avg_volume", "avg_ma", "avg_ratio"]
+QUARANTINE_COLUMNS = ["regionid", "product", "yearweek", "qty", "idx", "loaded_at", "reason"]
 
 
 def build_seasonality_index(spark: SparkSession, sales: DataFrame, out: str,
@@ -41,11 +42,14 @@ def build_seasonality_index(spark: SparkSession, sales: DataFrame, out: str,
                             max_week: int = MAX_WEEK) -> DataFrame:
     """Seasonal index job: writes quarantine, short-series report and index; returns the index.
 
-    * ``out/quarantine``: every rejected input row with its reason;
+    * ``out/quarantine``: every rejected input row (ids, period, quantity text, load id and
+      time) with its reason;
     * ``out/short_series``: series with fewer than ``order`` usable rows, which get no index;
     * ``out/index``: one row per region, product and week, overwritten on every run.
     """
-    checked = cleaning.check_sales(sales, max_week=max_week)
+    # The quarantine keeps the columns that identify and explain a row, so finding the few
+    # rejected rows reads six columns of the table rather than all of them.
+    checked = cleaning.check_sales(sales, max_week=max_week).select(*QUARANTINE_COLUMNS)
     overwrite_table(checked.where(F.col("reason").isNotNull()), f"{out}/quarantine",
                     few_rows=True)
     rows = sz.seasonal_input(sales, cap, max_week)
