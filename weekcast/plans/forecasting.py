@@ -66,10 +66,11 @@ def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out RMSE and MAE of the tree, least-squares and forest forecasts.
 
-    The model rows are kept in memory (spilling to disk) while the three models train, and the
-    metrics are stored before that copy is released.
+    The model rows, cut to the period, features and label, are kept in memory (spilling to
+    disk) while the three models train, and the metrics are stored before that copy is released.
     """
-    inputs = _inputs(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    needed = ["yearweek", *forecast.FEATURES, forecast.LABEL]
+    inputs = _inputs(spark, folder).select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train, test = forecast.split_by_period(inputs, CUTOFF)
         results = []
