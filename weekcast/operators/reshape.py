@@ -48,8 +48,16 @@ def stack_measures(df: DataFrame, ids: Sequence[str], measures: Sequence[str],
 
 def sort_by_period(df: DataFrame, tie_breakers: Sequence[str] = (),
                    period: str = "yearweek") -> DataFrame:
-    """Globally ordered by period, then the tie breakers, all ascending with nulls first."""
-    return df.orderBy(*[F.col(c).asc_nulls_first() for c in [period, *tie_breakers]])
+    """Globally ordered by period, then the tie breakers, all ascending with nulls first.
+
+    A global sort range-partitions the rows, and the range partitioner keeps all rows with one
+    sort key in one partition. A last, arbitrary key (a seeded random number) lets it split even
+    a very large group of equal rows over many tasks. It only orders rows that are equal on
+    every requested key, whose order the request leaves open.
+    """
+    keys = [F.col(c).asc_nulls_first() for c in [period, *tie_breakers]]
+    spread = F.rand(seed=17)
+    return df.withColumn("_spread", spread).orderBy(*keys, "_spread").drop("_spread")
 
 
 def first_rows(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
