@@ -30,6 +30,7 @@ CASES = [
     (pr.price_profile, pr.PRICE_PROFILE_SQL),
     (pr.revise_price_lists, pr.REVISE_PRICE_LISTS_SQL),
     (pr.split_tags, pr.SPLIT_TAGS_SQL),
+    (pr.weekly_price_index, pr.WEEKLY_PRICE_INDEX_SQL),
 ]
 
 

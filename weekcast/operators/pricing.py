@@ -105,3 +105,23 @@ def split_tags(df: DataFrame, column: str, keys: Sequence[str], sep: str = ";")
         F.length(F.col(column)).alias("n_chars"),
         F.replace(F.col(column), F.lit(sep), F.lit("")).alias("joined"),
     ).select(*keys, F.col("pos").cast("int").alias("pos"), "tag", "n_chars", "joined")
+
+
+def weekly_price_index(quotes: DataFrame, keys: Sequence[str] = ("product_id",),
+                       period: str = "yearweek", channel: str = "channel",
+                       price: str = "price", rate: str = "discount_rate") -> DataFrame:
+    """Mean list and net price per key, normalised channel and week, over quotes priced above 0.
+
+    Channel labels are trimmed and upper-cased (``Online `` and ``ONLINE`` are one channel); the
+    net price uses each quote's own discount rate, none meaning no discount. A plain aggregate,
+    so a popular product is combined on every task before the shuffle.
+    """
+    priced = quotes.where(F.col(price) > 0).withColumns({
+        "_channel": F.upper(F.trim(F.col(channel))),
+        "_net": net_price(F.col(price), F.coalesce(F.col(rate), F.lit(0.0))),
+    })
+    return priced.groupBy(*keys, "_channel", period).agg(
+        F.count(F.lit(1)).alias("n_quotes"),
+        F.avg(price).alias("avg_price"),
+        F.avg("_net").alias("avg_net_price"),
+    ).withColumnRenamed("_channel", channel)
