@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from weekcast.functions import parse_label, parse_number
-from weekcast.operators import runs
+from weekcast.operators import pricing, runs
 from weekcast.operators import seasonality as sz
 
 
@@ -106,3 +106,38 @@ def test_label_parsing_matches_definition(spark, labels):
         ok = m is not None and 1 <= week <= 53
         want.append((f"{m.group(1)}{week:02d}" if ok else None, ok))
     assert got == want, [x for x in zip(labels, got, want) if x[1] != x[2]]
+
+
+def test_reconciled_shares_match_definition(spark):
+    """Made-up member sums per group, including negative values and groups summing to zero."""
+    rnd = random.Random(5)
+    rows = []
+    for g in range(60):
+        members = rnd.randint(1, 9)
+        values = [round(rnd.uniform(-50, 400), 2) for _ in range(members)]
+        if g % 10 == 0:
+            values = [5.0, -5.0]
+        rows += [(f"G{g}", f"M{m}", v) for m, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "g string, m string, v double")
+    got = {(r.g, r.m): (r.rounded, r.final) for r in
+           pricing.reconcile_shares(df, ["g"], "m", "v").collect()}
+
+    want = {}
+    groups = {}
+    for g, m, v in rows:
+        groups.setdefault(g, {}).setdefault(m, 0.0)
+        groups[g][m] += v
+    for g, members in groups.items():
+        total = sum(members.values())
+        if total == 0:
+            continue
+        units = {m: math.floor(100.0 * s / total * 100.0 + 0.5) for m, s in members.items()}
+        first = min(members)
+        error = 10000 - sum(units.values())
+        for m, u in units.items():
+            want[(g, m)] = (u / 100.0, (u + error if m == first else u) / 100.0)
+    assert got == want
+    sums = Counter()
+    for (g, _), (_, final) in got.items():
+        sums[g] += round(final * 100)
+    assert set(sums.values()) == {10000}
