@@ -141,3 +141,60 @@ def test_reconciled_shares_match_definition(spark):
     for (g, _), (_, final) in got.items():
         sums[g] += round(final * 100)
     assert set(sums.values()) == {10000}
+
+
+def test_price_lists_match_definition(spark):
+    """Made-up quotes: repeated minimums, nulls, products without prices."""
+    rnd = random.Random(8)
+    rows, qid = [], 0
+    for p in range(40):
+        for _ in range(rnd.randint(0, 12)):
+            qid += 1
+            rows.append((f"P{p}", qid, rnd.choice([None, 500.0, 500.0, 700.0, 9000.0, 1200.0])))
+    rows.append(("EMPTY", qid + 1, None))
+    df = spark.createDataFrame(rows, "product_id string, quote_id long, price double")
+    got = {r.product_id: r.prices for r in
+           pricing.revise_price_lists(df, "product_id", "quote_id", "price", [9000.0], 0,
+                                      100000.0).collect()}
+    want = {}
+    for p in {r[0] for r in rows}:
+        lst = [price for _, _, price in sorted(r for r in rows if r[0] == p) if price is not None]
+        low = min(lst) if lst else None
+        lst = [v for v in lst + [9000.0] if low is None or v != low]
+        if lst:
+            lst[0] = 100000.0
+        want[p] = sorted(lst, reverse=True)
+    assert got == want
+
+
+def test_tags_match_definition(spark):
+    """Made-up tag texts with empty pieces, trailing separators and spaces."""
+    rnd = random.Random(9)
+    texts = ["".join(rnd.choice(["IT", "it", ";", " ", "PB", ";;"]) for _ in range(rnd.randint(0, 6)))
+             for _ in range(200)] + [None, "", ";", ";;;"]
+    df = spark.createDataFrame([(f"P{i}", t) for i, t in enumerate(texts)],
+                               "product_id string, tags string")
+    got = sorted(tuple(r) for r in pricing.split_tags(df, "tags", ["product_id"]).collect())
+    want = []
+    for i, t in enumerate(texts):
+        if t is None:
+            continue
+        stripped = t.rstrip(";")
+        if stripped == "":
+            continue
+        for pos, tag in enumerate(stripped.split(";")):
+            want.append((f"P{i}", pos, tag, len(t), t.replace(";", "")))
+    assert got == sorted(want)
+
+
+@pytest.mark.parametrize("delta", [0, 1, 2])
+def test_lookback_matches_definition(spark, delta):
+    from weekcast.operators import filters
+
+    labels = ["201501", "201652", "201701", "201801", "2018;1", "20165", None, "201852"]
+    df = spark.createDataFrame([(w,) for w in labels], "yearweek string")
+    got = sorted(r.yearweek for r in filters.lookback(df, delta).collect())
+    six = [w for w in labels if w is not None and re.fullmatch(r"[0-9]{6}", w)]
+    years = [int(w[:4]) for w in six]
+    first = min(years) if delta == 0 else max(years) - delta
+    assert got == sorted(w for w in six if int(w[:4]) >= first)
