@@ -52,6 +52,13 @@ def test_tree_laws(spark, odd):
     preds = {r.prediction for r in got}
     assert len(preds) <= 32
     nodes = fc.describe_tree(spark, odd).collect()
+    by_id = {n.node_id: n for n in nodes}
+    assert sum(1 for n in nodes if n.depth == 0) == 1
+    for n in nodes:
+        if not n.is_leaf:
+            assert by_id[n.left_child].depth == by_id[n.right_child].depth == n.depth + 1
+            assert n.rule == f"{n.feature} <= {n.threshold}"
+    assert max(n.depth for n in nodes) <= 5
     leaves = {round(n.prediction, 6) for n in nodes if n.is_leaf}
     assert {round(p, 6) for p in preds} <= leaves
     assert sum(1 for n in nodes if n.is_leaf) <= 32

@@ -129,14 +129,38 @@ def tree_nodes(spark: SparkSession, model: PipelineModel, path: str,
     nodes = spark.read.parquet(f"{path}/data")
     names = F.array(*[F.lit(f) for f in features])
     is_leaf = F.col("leftChild") < 0
-    return nodes.select(
+    feature = F.element_at(names, F.col("split.featureIndex") + 1)
+    threshold = F.col("split.leftCategoriesOrThreshold")[0]
+    table = nodes.select(
         F.col("id").alias("node_id"),
         is_leaf.alias("is_leaf"),
-        F.when(~is_leaf, F.element_at(names, F.col("split.featureIndex") + 1)).alias("feature"),
-        F.when(~is_leaf, F.col("split.leftCategoriesOrThreshold")[0]).alias("threshold"),
+        F.when(~is_leaf, feature).alias("feature"),
+        F.when(~is_leaf, threshold).alias("threshold"),
+        F.when(~is_leaf, F.concat(feature, F.lit(" <= "), threshold.cast("string")))
+         .alias("rule"),
         F.when(~is_leaf, F.col("leftChild")).alias("left_child"),
         F.when(~is_leaf, F.col("rightChild")).alias("right_child"),
         F.col("prediction"),
         F.col("impurity"),
         F.col("rawCount").alias("n_train"),
     )
+    return _with_depth(table, tree.getOrDefault("maxDepth"))
+
+
+def _with_depth(table: DataFrame, max_depth: int) -> DataFrame:
+    """Adds each node's depth (the root is 0) by following child links level by level.
+
+    A tree of depth ``d`` has at most ``2^(d+1) - 1`` nodes, so the ``d`` joins stay tiny.
+    """
+    links = table.select(F.explode(F.array("left_child", "right_child")).alias("child"),
+                         F.col("node_id").alias("parent")).where(F.col("child").isNotNull())
+    level = (table.select("node_id").alias("t")
+             .join(links.alias("l"), F.col("t.node_id") == F.col("l.child"), "left_anti")
+             .select(F.col("node_id"), F.lit(0).alias("depth")))
+    depths = level
+    for d in range(1, max_depth + 1):
+        level = (level.alias("v")
+                 .join(links.alias("l"), F.col("v.node_id") == F.col("l.parent"))
+                 .select(F.col("l.child").alias("node_id"), F.lit(d).alias("depth")))
+        depths = depths.unionByName(level)
+    return table.join(depths, "node_id").orderBy("node_id")
