@@ -95,3 +95,21 @@ def test_compare_models_and_report(spark, odd):
 def test_least_squares_matches_reference_sql(spark, small, odd, job, sql):
     for folder in (small, odd):
         assert assert_same_rows(job(spark, folder), folder, sql, digits=5) > 0
+
+
+def test_tree_leaves_predict_the_mean_of_their_training_rows(spark, odd):
+    train, _ = _model_rows(odd)
+    nodes = {n.node_id: n for n in fc.describe_tree(spark, odd).collect()}
+    root = next(n for n in nodes.values() if n.depth == 0)
+    index = {"week": 0, "pro_percent": 1, "holidaycode": 2}
+    reached: dict[int, list[float]] = {}
+    for features, label in train:
+        node = root
+        while not node.is_leaf:
+            go_left = features[index[node.feature]] <= node.threshold
+            node = nodes[node.left_child if go_left else node.right_child]
+        reached.setdefault(node.node_id, []).append(label)
+    assert reached
+    for leaf, labels in reached.items():
+        assert nodes[leaf].prediction == pytest.approx(sum(labels) / len(labels), rel=1e-9)
+        assert nodes[leaf].n_train == len(labels)
