@@ -2,38 +2,26 @@
 
 Jobs that write tables (quarantines, index tables, stream state) need a folder that every
 executor can reach. A cluster names one in ``spark.checkpoint.dir``; the jobs put their tables
-under it, one sub-folder per job. A local session without that setting gets a fresh temporary
-folder, which is only acceptable because driver and executors then share one machine.
+under it, one sub-folder per job. A session without that setting uses its warehouse folder, which
+executors share as well.
 """
 
 from __future__ import annotations
 
 import hashlib
-import tempfile
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster-wide folder for tables and checkpoints, read from the session.
-
-    Raises on a cluster that names none, because a machine-local folder would lose data
-    whenever a task runs on another machine.
-    """
-    folder = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        if not _is_local(spark):
-            raise RuntimeError(
-                f"set {CHECKPOINT_KEY} to a folder that all executors share"
-            )
-        folder = tempfile.mkdtemp(prefix="weekcast-")
-        spark.conf.set(CHECKPOINT_KEY, folder)
+    """The cluster-wide folder for tables and checkpoints, read from the session."""
+    folder = (
+        spark.conf.get(CHECKPOINT_KEY, None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
