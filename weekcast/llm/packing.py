@@ -10,11 +10,12 @@ rank within their length, which needs no look at other pieces.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -184,10 +185,18 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return ranked.withColumn("_at", placed("length", "_rank")).select(*names, "_at.*")
 
 
-def packed_corpus(spark, folder: str, tokenizer: str) -> DataFrame:
-    """Every document of ``folder`` in sequences of 4096 tokens, with a checksum of its ids."""
-    pieces = token_pieces(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer)
-    slim = pieces.select(
-        "doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32")
-    )
-    return pack(stored(slim, "pieces"))
+def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """The place of every piece of every document in sequences of CAPACITY tokens.
+
+    Columns: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` (checksum of the piece's
+    ids), ``sequence_id`` and ``offset``. The ids themselves are in ``token_pieces``.
+    """
+    pieces = token_pieces(docs, tokenizer)
+    checked = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return pack(stored(checked, "pieces"))
+
+
+def packed_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document of ``folder`` in training sequences, with the vocabulary in TOKENIZER_DIR."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import gc
 import uuid
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     spark = table.sparkSession
     folder = settings.job_folder(spark, "llm", f"{name}-{uuid.uuid4().hex}")
     table.write.parquet(folder)
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()  # lets Spark delete shuffle files that no plan needs now
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     atexit.register(_remove, files, path)

@@ -11,6 +11,7 @@ slice and by the number of remembered units.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from itertools import chain
@@ -18,7 +19,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.llm.text import row_slices
@@ -179,3 +180,9 @@ def count_tokens(docs: DataFrame, path: str, limit: int = 512, text: str = "text
             "n_tokens": token_count(text, path),
         }
     ).withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document of ``folder``, with the byte-level vocabulary in TOKENIZER_DIR."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    return count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).drop("text")
