@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from weekcast.llm.storage import stored
+from weekcast.llm.storage import discard, stored
 from weekcast.llm.text import Words, row_slices, sequence_hashes
 
 WINDOW_WORDS = 20
@@ -139,12 +139,14 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     shared = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     runs = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
     texts = stored(docs.join(runs, "doc_id", "left"), "texts")
+    discard(anchors)
     windows = stored(_windows(texts.where("runs is not null")), "windows")
 
     order = Window.partitionBy("window").orderBy("doc_id", "start")
     across = windows.where("not later").withColumn("place", F.rank().over(order)).where("place > 1")
     gone = across.select("doc_id", "start").union(windows.where("later").select("doc_id", "start"))
-    gone = gone.groupBy("doc_id").agg(F.collect_list("start").alias("gone"))
+    gone = stored(gone.groupBy("doc_id").agg(F.collect_list("start").alias("gone")), "gone")
+    discard(windows)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
