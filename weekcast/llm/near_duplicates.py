@@ -33,15 +33,15 @@ from weekcast.llm.text import Words, mix, row_slices, sequence_hashes
 SHINGLE_WORDS = 5
 BANDS = 32
 BAND_SAMPLES = 4
-SKETCH_BITS = 1024
-#: Two sketches of documents at similarity 0.75 differ in about 61 bits, and in more than this many
-#: once in 100,000 cases.
-MOST_DIFFERENT_BITS = 105
+SKETCH_SAMPLES = 512
+SKETCH_BITS = 1536
+#: Two sketches of documents at similarity 0.75 differ in about 218 bits, and in more than this many
+#: once in 50,000 cases. At a similarity of 0.6 it is about 310.
+MOST_DIFFERENT_BITS = 291
 SLICE_BYTES = 2 << 20
 
-_SAMPLES = BANDS * BAND_SAMPLES
-_FACTORS = np.random.default_rng(11).integers(1, 1 << 63, _SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_FLIPS = np.random.default_rng(12).integers(1, 1 << 63, _SAMPLES, dtype=np.uint64)
+_FACTORS = np.random.default_rng(11).integers(1, 1 << 63, SKETCH_SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FLIPS = np.random.default_rng(12).integers(1, 1 << 63, SKETCH_SAMPLES, dtype=np.uint64)
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -59,16 +59,16 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
 
 def minhash(shingles: np.ndarray) -> np.ndarray:
     """One sample per hash function: the smallest value that it gives to any shingle."""
-    least = np.full(_SAMPLES, ~np.uint64(0))
-    for start in range(0, len(shingles), 1024):
-        part = (shingles[start : start + 1024, None] ^ _FLIPS) * _FACTORS
+    least = np.full(SKETCH_SAMPLES, ~np.uint64(0))
+    for start in range(0, len(shingles), 128):
+        part = (shingles[start : start + 128, None] ^ _FLIPS) * _FACTORS
         np.minimum(least, part.min(axis=0), out=least)
     return least
 
 
 def band_keys(samples: np.ndarray) -> np.ndarray:
     """A key for every band of each row of samples; equal keys mean equal samples."""
-    bands = samples.reshape(-1, BANDS, BAND_SAMPLES)
+    bands = samples[:, : BANDS * BAND_SAMPLES].reshape(-1, BANDS, BAND_SAMPLES)
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)[None, :].repeat(len(bands), axis=0)
     for k in range(BAND_SAMPLES):
         keys = mix(keys + bands[:, :, k])
@@ -77,7 +77,7 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
 
 def odd_sketches(samples: np.ndarray) -> np.ndarray:
     """Parity bitmaps of each row of samples, as 64-bit words."""
-    place = mix(samples + np.arange(1, _SAMPLES + 1, dtype=np.uint64)) % np.uint64(SKETCH_BITS)
+    place = mix(samples + np.arange(1, SKETCH_SAMPLES + 1, dtype=np.uint64)) % np.uint64(SKETCH_BITS)
     place = place.astype(np.int64) + np.arange(len(samples))[:, None] * SKETCH_BITS
     odd = np.bincount(place.ravel(), minlength=len(samples) * SKETCH_BITS) & 1
     return np.packbits(odd.astype(bool)).view(np.int64).reshape(len(samples), -1)
@@ -93,7 +93,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                 sizes.append(len(own))
                 sums.append((own.sum(dtype=np.uint64), mix(own + np.uint64(5)).sum(dtype=np.uint64)))
                 samples.append(minhash(own))
-            samples = np.array(samples, np.uint64).reshape(-1, _SAMPLES)
+            samples = np.array(samples, np.uint64).reshape(-1, SKETCH_SAMPLES)
             first, second = np.array(sums, np.uint64).reshape(-1, 2).T.copy().view(np.int64)
             lists = [
                 pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(pa.int64()))
@@ -150,7 +150,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     keyed = distinct.select(F.col("doc_id").alias("node"), F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     met = stored(keyed.join(shared, "key"), "bands")
-    sketches = distinct.select(F.col("doc_id").alias("node"), "sketch").join(
+    sketches = distinct.select(F.col("doc_id").alias("node"), "sketch", "keys").join(
         met.select("node").distinct(), "node", "left_semi"
     )
     sketches = stored(sketches, "sketches")
@@ -164,7 +164,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     to_hub = (
         met.join(hubs.select("key", (-F.col("hub.col2")).alias("b")), "key")
         .select(F.col("node").alias("a"), "b").where("a != b").distinct()
-        .join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
+        .join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a")), "a")
+        .join(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b")), "b")
         .where(_differing_bits("sketch_a", "sketch_b") <= MOST_DIFFERENT_BITS).select("a", "b")
     )
     same_id = member.where("doc_id != node").toDF("a", "b")
@@ -174,12 +175,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     grouped = met.join(part, "node", "left").select("key", "node", F.coalesce("component", "node").alias("part"))
     mixed = grouped.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     rest = stored(grouped.join(mixed.select("key"), "key", "left_semi").join(sketches, "node"), "rest")
-    other = rest.toDF("b", "key", "part_b", "sketch_b")
+    other = rest.toDF("b", "key", "part_b", "sketch_b", "keys_b")
     close = (
-        rest.toDF("a", "key", "part_a", "sketch_a").join(other, "key")
+        rest.toDF("a", "key", "part_a", "sketch_a", "keys_a").join(other, "key")
         .where(F.col("part_a") < F.col("part_b"))
         .where(_differing_bits("sketch_a", "sketch_b") <= MOST_DIFFERENT_BITS)
-        .select("a", "b").distinct()
+        .where(F.col("key") == F.array_min(F.array_intersect("keys_a", "keys_b")))  # each pair once
+        .select("a", "b")
     )
     every = part.toDF("a", "b").union(confirmed(close, texts)).union(same_id)
     component = connected_components(every).toDF("doc_id", "component_id")

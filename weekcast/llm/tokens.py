@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from weekcast.llm.text import row_slices
 
-SLICE_BYTES = 8 << 20
-MOST_UNITS = 1_200_000
+SLICE_BYTES = 6 << 20
+MOST_UNITS = 1_000_000
+ENCODED_AT_ONCE = 10_000  # the library's results are far larger than the ids in them
 
 _WHITE = r"\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200b}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}"
 #: Two white-space characters in a row, one that is neither space nor line break, or a full stop or
@@ -80,8 +81,9 @@ class UnitTokenizer:
         strings = coded.dictionary.to_pylist()
         if len(self.known) + len(strings) > self.most_units:
             self.forget()
-        if new := [u for u in strings if u not in self.known]:
-            self._learn(new)
+        new = [u for u in strings if u not in self.known]
+        for start in range(0, len(new), ENCODED_AT_ONCE):
+            self._learn(new[start : start + ENCODED_AT_ONCE])
         at = np.fromiter(map(self.known.__getitem__, strings), np.int64, len(strings))
         return at[coded.indices.to_numpy()] if len(strings) else np.zeros(0, np.int64)
 
