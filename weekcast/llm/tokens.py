@@ -132,7 +132,8 @@ class UnitTokenizer:
         for start, stop, places, limits in self.slices(texts):
             counts = self.counts[places]
             total = np.append(0, np.cumsum(counts))
-            order = np.arange(total[-1]) + np.repeat(self.starts[places] - total[:-1], counts)
+            order = np.repeat((self.starts[places] - total[:-1]).astype(np.int32), counts)
+            order += np.arange(len(order), dtype=np.int32)
             flat, cuts = self.flat[order], total[limits]
             for row in range(start, stop):
                 yield row, flat[cuts[row - start] : cuts[row - start + 1]]
