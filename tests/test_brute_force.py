@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from weekcast.functions import parse_label, parse_number
+from weekcast.functions import double_text, is_six_digits, parse_label, parse_number
 from weekcast.operators import pricing, runs
 from weekcast.operators import seasonality as sz
 
@@ -75,7 +75,29 @@ def test_compressed_moving_average_matches_definition(spark, order, complete_onl
     assert got == want
 
 
-NUMBER = re.compile(r"^\s*[+-]?([0-9]{1,200}([.][0-9]*)?|[.][0-9]{1,200})([eE][+-]?[0-9]{1,2})?\s*$")
+NUMBER = re.compile(r"\s*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\s*")
+
+
+def finite_number(text):
+    value = float(text.strip()) if NUMBER.fullmatch(text) else math.inf
+    return value if math.isfinite(value) else None
+
+
+def test_long_numbers_and_line_ends(spark):
+    texts = ["1.2E+003", "1e100", "9" * 201, "1e400", "-1e400", "12\n", "1\n2"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.v for r in df.select(parse_number(F.col("t")).alias("v")).collect()]
+    assert got == [finite_number(t) for t in texts] == [1200.0, 1e100, float("9" * 201), None, None, 12.0, None]
+    labels = spark.createDataFrame([("201801",), ("201801\r",), ("201801\n",)], "t string")
+    assert [r[0] for r in labels.select(is_six_digits(F.col("t"))).collect()] == [True, False, False]
+
+
+def test_double_text_keeps_every_digit(spark):
+    values = [1e-20, 1.2345678901234568e-10, -2.5e-4, 1e7, -1.25e7, 1.2345678901234567e16, 1e300, 0.05, 0.0]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    texts = [r[0] for r in df.select(double_text(F.col("v"))).collect()]
+    assert [float(t) for t in texts] == values and not any("E" in t for t in texts)
+    assert texts[3:5] == ["10000000.0", "-12500000.0"]
 
 
 @settings(max_examples=5, deadline=None)
@@ -84,7 +106,7 @@ NUMBER = re.compile(r"^\s*[+-]?([0-9]{1,200}([.][0-9]*)?|[.][0-9]{1,200})([eE][+
 def test_number_parsing_matches_definition(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.v for r in df.select(parse_number(F.col("t")).alias("v")).collect()]
-    want = [float(t.strip()) if NUMBER.match(t) else None for t in texts]
+    want = [finite_number(t) for t in texts]
     assert all((g is None and w is None) or (g is not None and w is not None and math.isclose(g, w))
                for g, w in zip(got, want)), list(zip(texts, got, want))
 

@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 # A plain decimal number with optional sign, fraction and exponent and optional white space
 # around it, such as 12, " -3.50 ", .5 or 1e3. Thousands separators, spreadsheet errors and
-# NaN/Infinity words do not match. At most 200 digits before the point and a two-digit exponent
-# keep every match below 1e300, so a matched number is always finite.
-NUMBER_TEXT = (r"^\s*([+-]?(?:[0-9]{1,200}(?:[.][0-9]*)?|[.][0-9]{1,200})(?:[eE][+-]?[0-9]{1,2})?)"
-               r"\s*$")
+# NaN/Infinity words do not match.
+NUMBER_TEXT = r"^\s*([+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?)\s*\z"
 
 _EDGE_SPACE = r"^\s+|\s+$"
 
@@ -24,10 +22,11 @@ def parse_number(text: Column) -> Column:
     """The finite number a text holds after trimming white space, else null.
 
     One regular-expression match per row extracts the number; text that does not match gives
-    an empty string, which ``try_cast`` turns into null. Never fails, so one bad cell cannot
-    stop a job running with ANSI mode on.
+    an empty string, which ``try_cast`` turns into null, as do numbers too large for a double.
+    Never fails, so one bad cell cannot stop a job running with ANSI mode on.
     """
-    return F.regexp_extract(text, NUMBER_TEXT, 1).try_cast("double")
+    value = F.regexp_extract(text, NUMBER_TEXT, 1).try_cast("double")
+    return F.nullif(F.nullif(value, F.lit(float("inf"))), F.lit(float("-inf")))
 
 
 def cap_above(value: Column, cap: float) -> Column:
@@ -51,11 +50,15 @@ def double_text(value: Column) -> Column:
     """A double as plain decimal text in shortest round-trip form, such as 2620.0 or 0.05.
 
     Spark's text form of a double already has the shortest digits but switches to scientific
-    notation outside 0.001 to 10 million (1.0E7). Those values are re-spelt without exponent by
-    an exact text-to-decimal conversion of the same digits; values beyond the decimal range keep
-    the scientific form.
+    notation outside 0.001 to 10 million (1.0E7). There the decimal point is moved within the same
+    digits.
     """
     text = value.cast("string")
-    exact = text.try_cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(exact, "0+$", ""), "[.]$", ".0")
-    return F.when(text.contains("E"), F.coalesce(trimmed, text)).otherwise(text)
+    part = lambda k: F.regexp_extract(text, r"^(-?)([0-9])[.]([0-9]+)E(-?[0-9]+)\z", k)
+    digits = F.concat(part(2), F.regexp_replace(part(3), r"^0\z", ""))
+    power = part(4).try_cast("int")
+    padded = F.concat(digits, F.repeat(F.lit("0"), F.greatest(F.lit(0), power + 2 - F.length(digits))))
+    large = F.concat(F.substring(padded, F.lit(1), power + 1), F.lit("."), F.substring(padded, power + 2, F.length(padded)))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    moved = F.concat(part(1), F.when(power >= 0, large).otherwise(small))
+    return F.when(text.contains("E"), moved).otherwise(text)

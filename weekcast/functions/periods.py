@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SIX_DIGITS = r"^[0-9]{6}$"
-ALL_DIGITS = r"^[0-9]+$"
+SIX_DIGITS = r"^[0-9]{6}\z"
+ALL_DIGITS = r"^[0-9]+\z"
 
 # Period label forms accepted by the cleaning jobs, after trimming:
 #   YYYYWW, YYYYW, YYYY;W, YYYY;WW, YYYYWW followed by W, and YYYY-W followed by two digits.
-LABEL_FORMS = r"^[0-9]{4}([0-9]{1,2}|;[0-9]{1,2}|[0-9]{2}W|-W[0-9]{2})$"
-_WEEK_PART = r"^[0-9]{4}(?:;|-W)?([0-9]{1,2})W?$"
+LABEL_FORMS = r"^[0-9]{4}([0-9]{1,2}|;[0-9]{1,2}|[0-9]{2}W|-W[0-9]{2})\z"
+_WEEK_PART = r"^[0-9]{4}(?:;|-W)?([0-9]{1,2})W?\z"
 
 
 def is_six_digits(label: Column) -> Column:

@@ -1,8 +1,8 @@
 """Enrichment of sales rows with product and region master data.
 
 Masters are small next to sales, but nothing bounds them (the region master grows
-with the business). A master is broadcast only after its row count is checked against a limit;
-above it the join is a shuffle join, where adaptive execution splits the partitions of very
+with the business). Spark ships a master to every task where its bytes are below the session's
+threshold; else the join is a shuffle join, where adaptive execution splits the partitions of very
 popular keys. Master keys are not de-duplicated: a key listed twice matches twice.
 """
 
@@ -13,22 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest master, in rows, that is shipped whole to every task. At about a hundred bytes a row
-# this keeps a broadcast table near 100 MB.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    Counting a Parquet master reads only its footers, so the check is cheap.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def join_master(sales: DataFrame, master: DataFrame, sales_key: str, master_key: str,
-                columns: Sequence[str], how: str = "left",
-                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                columns: Sequence[str], how: str = "left") -> DataFrame:
     """Adds ``columns`` of the master rows whose ``master_key`` equals ``sales_key`` exactly.
 
     ``how`` is ``inner`` (unmatched sales are dropped) or ``left`` (they keep nulls). Null keys
@@ -37,7 +23,7 @@ def join_master(sales: DataFrame, master: DataFrame, sales_key: str, master_key:
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
     slim = master.select(F.col(master_key).alias("_mkey"), *[F.col(c) for c in columns])
-    slim = broadcast_if_small(slim.where(F.col("_mkey").isNotNull()), max_rows)
+    slim = slim.where(F.col("_mkey").isNotNull())
     return sales.join(slim, sales[sales_key] == slim["_mkey"], how).drop("_mkey")
 
 
