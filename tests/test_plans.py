@@ -58,8 +58,7 @@ def test_large_master_is_not_broadcast(spark, small):
 
     sales = read_table(spark, small, "weekly_sellout")
     products = read_table(spark, small, "product_master")
-    joined = enrich.join_master(sales, products, "product", "product_id", ["product_name"],
-                                "left", max_rows=10)
+    joined = enrich.join_master(sales, products, "product", "product_id", ["product_name"], "left")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         assert "BroadcastHashJoin" not in joined._jdf.queryExecution().sparkPlan().toString()
