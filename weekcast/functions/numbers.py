@@ -51,7 +51,7 @@ def double_text(value: Column) -> Column:
 
     Spark's text form of a double already has the shortest digits but switches to scientific
     notation outside 0.001 to 10 million (1.0E7). There the decimal point is moved within the same
-    digits.
+    digits. Values from 1e20 on keep the scientific form.
     """
     text = value.cast("string")
     part = lambda k: F.regexp_extract(text, r"^(-?)([0-9])[.]([0-9]+)E(-?[0-9]+)\z", k)
@@ -61,4 +61,4 @@ def double_text(value: Column) -> Column:
     large = F.concat(F.substring(padded, F.lit(1), power + 1), F.lit("."), F.substring(padded, power + 2, F.length(padded)))
     small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
     moved = F.concat(part(1), F.when(power >= 0, large).otherwise(small))
-    return F.when(text.contains("E"), moved).otherwise(text)
+    return F.when(text.contains("E") & (power < 20), moved).otherwise(text)

@@ -40,17 +40,35 @@ def publish_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     return spark.read.table(name)
 
 
+def _location(spark: SparkSession, name: str) -> str | None:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"] if rows else None
+
+
+def _same_place(spark: SparkSession, a: str, b: str) -> bool:
+    """Whether one folder is the other or lies inside it, once both are fully spelt out."""
+    full = []
+    for folder in (a, b):
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        full.append(files.makeQualified(path).toString().rstrip("/") + "/")
+    return full[0].startswith(full[1]) or full[1].startswith(full[0])
+
+
 def copy_table(spark: SparkSession, source: str, target: str, target_path: str,
                csv_path: str | None = None) -> DataFrame:
     """Copies catalog table ``source`` to ``target`` and optionally to a CSV folder with header.
 
     Overwriting the table being read would destroy it, so a copy onto itself (names compared
-    without regard to case, quoting or an omitted current database) is refused before anything
-    is read or written. The source is read once; the CSV folder is written from the stored
+    without regard to case, quoting or an omitted current database) or onto the folder of its files
+    is refused before anything is read or written. The source is read once; the CSV folder is written from the stored
     target. Returns the target table.
     """
     if _canonical(spark, source) == _canonical(spark, target):
         raise ValueError(f"refusing to copy {source} onto itself")
+    held = _location(spark, source)
+    if held and any(_same_place(spark, held, p) for p in (target_path, csv_path) if p):
+        raise ValueError(f"refusing to copy {source} onto its own files at {held}")
     copied = overwrite_table(spark.read.table(source), target, target_path)
     if csv_path:
         write_csv(copied, csv_path, header=True)
