@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, duckdb_rows
+from tests.runs import newest_run
 from weekcast.operators import enrich, pricing
 from weekcast.plans import enrichment as e
 from weekcast.plans import pricing as pr
-from weekcast.settings import job_folder
 from weekcast.sources import files
 
 CASES = [
@@ -57,7 +57,7 @@ def test_repeated_master_key_doubles_rows(spark):
 def test_single_csv_is_one_file_with_header(spark, odd):
     rows = e.export_single_csv(spark, odd)
     assert rows.count() > 0
-    parts = glob.glob(os.path.join(job_folder(spark, "export_single_csv", "csv"), "part-*"))
+    parts = glob.glob(os.path.join(newest_run(spark, "export_single_csv"), "csv", "part-*"))
     assert len(parts) == 1
     with open(parts[0], encoding="utf-8") as f:
         assert f.readline().strip() == "regionid,regionname,ap1id,ap1name"
@@ -75,7 +75,7 @@ def test_csv_parts_round_trip(spark, odd):
 
 def test_enriched_export_writes_three_outputs(spark, odd):
     stored = e.export_enriched_sales(spark, odd)
-    out = job_folder(spark, "export_enriched_sales")
+    out = newest_run(spark, "export_enriched_sales")
     assert len(glob.glob(f"{out}/csv/part-*")) == 1
     lines = spark.read.text(f"{out}/text").count()
     assert lines == stored.count() == spark.read.option("header", True).csv(f"{out}/csv").count()

@@ -96,13 +96,13 @@ def test_index_plan_combines_copies_then_shuffles_series_once(spark, small):
 
 def test_index_job_reports_short_series(spark, small):
     from tests.oracle import duckdb_rows
-    from weekcast.settings import job_folder
+    from tests.runs import newest_run
 
     seasonal.seasonality_index(spark, small)
-    report = spark.read.parquet(job_folder(spark, "seasonality_index", "short_series"))
+    report = spark.read.parquet(newest_run(spark, "seasonality_index") + "/short_series")
     _, want = duckdb_rows(small, f"""
         SELECT regionid, product, count(*) FROM ({seasonal._SEASONAL_ROWS_SQL}) r
         GROUP BY 1, 2 HAVING count(*) < {seasonal.ORDER}""")
     assert sorted(map(tuple, report.collect()), key=repr) == sorted(want, key=repr)
-    quarantine = spark.read.parquet(job_folder(spark, "seasonality_index", "quarantine"))
+    quarantine = spark.read.parquet(newest_run(spark, "seasonality_index") + "/quarantine")
     assert quarantine.where("reason IS NULL").count() == 0 and quarantine.count() > 0

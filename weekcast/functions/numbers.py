@@ -41,9 +41,10 @@ def round_half_up_units(value: Column, digits: int) -> Column:
     """``value`` rounded to ``digits`` decimals, in whole units of ``10**-digits``.
 
     Halves go up (-2.5 gives -2), as ``floor(x * 10^d + 0.5)`` does. Working in whole units
-    keeps later sums exact.
+    keeps later sums exact. The units are doubles, so no value is too large for them.
     """
-    return F.floor(value * F.lit(10.0**digits) + F.lit(0.5))
+    raised = value * F.lit(10.0**digits) + F.lit(0.5)
+    return F.when(F.abs(raised) < 2.0**52, F.floor(raised).cast("double")).otherwise(raised)
 
 
 def double_text(value: Column) -> Column:

@@ -23,6 +23,10 @@ def apply_discount(df: DataFrame, price: str, rate: Column | float = 0.2,
     return df.withColumn(name, net_price(F.col(price), rate))
 
 
+# Quantities up to 16 digits before and 12 after the point are summed exactly in this type.
+EXACT = "decimal(28,12)"
+
+
 def reconcile_shares(df: DataFrame, group: Sequence[str], member: str, value: str,
                      total: float = 100.0, digits: int = 2) -> DataFrame:
     """Each member's share of its group's total, rounded and reconciled to sum to ``total``.
@@ -31,21 +35,30 @@ def reconcile_shares(df: DataFrame, group: Sequence[str], member: str, value: st
     ``digits`` decimals. The rounding error of the group goes whole to its first member (by
     ``member`` ascending), so the rounded shares sum to ``total`` exactly. Groups whose sum is 0
     give no rows. Rounding is done in whole units of ``10**-digits`` so the sum is exact.
+    Sums are exact decimals, so 0.1, 0.2 and -0.3 add up to 0 in any order; a group with a value
+    that does not fit ``EXACT`` is summed in doubles.
 
     Member sums are a partial aggregate; the group window then sees one row per member, so a
     group holds as many rows as it has members whatever the size of the input.
     """
-    sums = df.groupBy(*group, member).agg(F.sum(value).alias("_sum"))
+    exact = F.col(value).try_cast(EXACT)
+    fits = F.coalesce(exact.cast("double") == F.col(value), F.col(value).isNull())
+    sums = df.groupBy(*group, member).agg(
+        F.sum(value).alias("_double"), F.try_sum(exact).alias("_exact"), F.min(fits).alias("_fits"))
     g = Window.partitionBy(*group)
     ordered = g.orderBy(F.col(member).asc_nulls_first())
     scale = 10.0**digits
     share = F.lit(float(total)) * F.col("_sum") / F.col("_group")
     units = round_half_up_units(F.col("share"), digits)
-    out = (sums.withColumn("_group", F.sum("_sum").over(g))
+    all_fit = F.min("_fits").over(g)
+    group_sum = F.when(all_fit, F.try_sum("_exact").over(g).cast("double"))
+    member_sum = F.when(F.col("_fits"), F.col("_exact").cast("double"))
+    out = (sums.withColumn("_group", F.coalesce(group_sum, F.sum("_double").over(g)))
+               .withColumn("_sum", F.coalesce(member_sum, "_double"))
                .where(F.col("_group") != 0)
                .withColumn("share", share)
                .withColumn("_units", units)
-               .withColumn("_error", F.lit(round(total * scale)) - F.sum("_units").over(g))
+               .withColumn("_error", F.lit(float(round(total * scale))) - F.sum("_units").over(g))
                .withColumn("_first", F.row_number().over(ordered) == 1))
     final_units = F.when(F.col("_first"), F.col("_units") + F.col("_error")).otherwise(F.col("_units"))
     return out.select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weekcast.functions import parse_number
 from weekcast.operators import cleaning, enrich
 from weekcast.plans.common import NUMBER_OK_SQL, QTY_NUM_SQL
-from weekcast.settings import job_folder
+from weekcast.settings import run_folder
 from weekcast.sources import catalog, files
 from weekcast.sources.jdbc import write_jdbc
 from weekcast.sources.tables import read_table
@@ -57,22 +57,21 @@ def join_region_left(spark: SparkSession, folder: str) -> DataFrame:
 def build_validated_sales(spark: SparkSession, sales: DataFrame, out: str) -> DataFrame:
     """Checks every row once and writes clean and rejected rows as two tables in one pass.
 
-    The rows are written once, split by status into ``out/validated/status=clean`` (the clean
+    The rows are written once, with all their columns, split by status into ``out/validated/status=clean`` (the clean
     table) and ``out/validated/status=quarantine`` (rejected rows with their reason). Returns
     both together.
     """
-    checked = cleaning.check_sales(sales).select(
-        "regionid", "product", "yearweek", "qty", "idx", "loaded_at", "qty_num", "reason")
     status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    (checked.withColumn("status", status)
-        .write.mode("overwrite").partitionBy("status").parquet(f"{out}/validated"))
-    return spark.read.parquet(f"{out}/validated").drop("status")
+    checked = cleaning.check_sales(sales).withColumn("status", status)
+    checked.write.mode("overwrite").partitionBy("status").parquet(f"{out}/validated")
+    return spark.read.schema(checked.schema).parquet(f"{out}/validated").select(
+        "regionid", "product", "yearweek", "qty", "idx", "loaded_at", "qty_num", "reason")
 
 
 def validate_sellout(spark: SparkSession, folder: str) -> DataFrame:
     """Every sell-out row with its parsed quantity and rejection reason (null when clean)."""
     sales = read_table(spark, folder, "weekly_sellout")
-    return build_validated_sales(spark, sales, job_folder(spark, "validate_sellout"))
+    return build_validated_sales(spark, sales, run_folder(spark, "validate_sellout"))
 
 
 def build_enriched_export(spark: SparkSession, sales: DataFrame, regions: DataFrame, out: str,
@@ -82,7 +81,7 @@ def build_enriched_export(spark: SparkSession, sales: DataFrame, regions: DataFr
     The join is written once to ``out/enriched``. That stored copy becomes the table (catalog
     table ``table`` is pointed at it, replacing the previous one, and a database table is
     overwritten from it when ``jdbc`` gives ``url``, ``table`` and ``properties``), and the single
-    UTF-8 CSV file with header (``out/csv``) and the comma-joined text file (``out/text``) are
+    UTF-8 CSV file with header (``out/csv``) and the comma-joined text parts (``out/text``) are
     written from it, so the join never runs twice.
     """
     rows = sales.select("regionid", "product", "yearweek", parse_number(F.col("qty")).alias("qty"))
@@ -96,28 +95,28 @@ def build_enriched_export(spark: SparkSession, sales: DataFrame, regions: DataFr
     if jdbc:
         write_jdbc(stored, jdbc["url"], jdbc["table"], jdbc["properties"])
     files.write_csv(stored, f"{out}/csv", header=True, encoding="UTF-8", single_file=True)
-    files.write_text(stored, f"{out}/text", single_file=True)
+    files.write_text(stored, f"{out}/text")
     return stored
 
 
 def export_enriched_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Sell-out with region names, exported as a table, one CSV file and one text file."""
+    """Sell-out with region names, exported as a table, one CSV file and text parts."""
     return build_enriched_export(spark, read_table(spark, folder, "weekly_sellout"),
                                  read_table(spark, folder, "region_master"),
-                                 job_folder(spark, "export_enriched_sales"),
+                                 run_folder(spark, "export_enriched_sales"),
                                  table=ENRICHED_TABLE)
 
 
 def export_csv_parts(spark: SparkSession, folder: str) -> DataFrame:
     """The sell-out table written as CSV parts with a header, read back as text."""
-    out = job_folder(spark, "export_csv_parts", "csv")
+    out = run_folder(spark, "export_csv_parts", "csv")
     files.write_csv(files.as_text(read_table(spark, folder, "weekly_sellout")), out, header=True)
     return files.read_back_csv(spark, out, SELLOUT_COLUMNS)
 
 
 def export_single_csv(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
     """The region master written as exactly one CSV file with a header, read back."""
-    out = job_folder(spark, "export_single_csv", "csv")
+    out = run_folder(spark, "export_single_csv", "csv")
     files.write_csv(read_table(spark, folder, "region_master"), out, header=True,
                     encoding=encoding, single_file=True)
     return files.read_back_csv(spark, out, REGION_COLUMNS, encoding=encoding)
@@ -125,7 +124,7 @@ def export_single_csv(spark: SparkSession, folder: str, encoding: str = "UTF-8")
 
 def export_delimited_text(spark: SparkSession, folder: str) -> DataFrame:
     """Price quotes written as comma-joined text lines (no quoting, null as null), read back."""
-    out = job_folder(spark, "export_delimited_text", "text")
+    out = run_folder(spark, "export_delimited_text", "text")
     files.write_text(read_table(spark, folder, "price_quotes").select(*QUOTE_COLUMNS), out)
     return spark.read.text(out).select(F.col("value").alias("line"))
 

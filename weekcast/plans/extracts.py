@@ -22,7 +22,7 @@ from weekcast.plans.common import (
     overwrite_table,
     written,
 )
-from weekcast.settings import job_folder
+from weekcast.settings import run_folder
 from weekcast.sources.tables import read_table
 
 CAP = 700000.0
@@ -216,7 +216,7 @@ def build_uplift_extract(spark: SparkSession, sales: DataFrame, out: str,
 def uplift_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Chosen products from 2016 without week 52, with a 1.2 uplift column."""
     return build_uplift_extract(spark, _sales(spark, folder),
-                                job_folder(spark, "uplift_extract"), CHOSEN_PRODUCTS)
+                                run_folder(spark, "uplift_extract"), CHOSEN_PRODUCTS)
 
 
 def stack_measures(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from weekcast.operators import cleaning, filters, forecast, reshape
 from weekcast.plans.common import written
-from weekcast.settings import job_folder
+from weekcast.settings import run_folder
 from weekcast.sources.tables import read_table
 
 START, END, CUTOFF = "201501", "201652", "201630"
@@ -79,7 +79,7 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
             metrics = forecast.regression_metrics(scored)
             results.append(metrics.select(F.lit(name).alias("model"), "rmse", "mae"))
         table = results[0].unionByName(results[1]).unionByName(results[2])
-        return written(spark, table, job_folder(spark, "compare_models", "metrics"))
+        return written(spark, table, run_folder(spark, "compare_models", "metrics"))
     finally:
         inputs.unpersist()
 
@@ -87,7 +87,7 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
 def describe_tree(spark: SparkSession, folder: str) -> DataFrame:
     """The fitted regression tree as one row per node."""
     fitted, _ = _scored(spark, folder, "decision_tree")
-    return forecast.tree_nodes(spark, fitted, job_folder(spark, "describe_tree", "model"))
+    return forecast.tree_nodes(spark, fitted, run_folder(spark, "describe_tree", "model"))
 
 
 def build_forecast_report(spark: SparkSession, promo: DataFrame, out: str) -> DataFrame:
@@ -117,7 +117,7 @@ def build_forecast_report(spark: SparkSession, promo: DataFrame, out: str) -> Da
 def forecast_report(spark: SparkSession, folder: str) -> DataFrame:
     """Actual and tree-predicted quantity of the held-out weeks in long form."""
     return build_forecast_report(spark, read_table(spark, folder, "promo_weekly"),
-                                 job_folder(spark, "forecast_report"))
+                                 run_folder(spark, "forecast_report"))
 
 
 # Reference SQL (DuckDB) ------------------------------------------------------------------------

@@ -38,13 +38,15 @@ def load_order(loaded_at: Column, idx: Column) -> Column:
 def latest_load_rows(sales: DataFrame) -> DataFrame:
     """One row per usable (region, product, week): the quantity of its latest load.
 
+    Loads without a region come from unknown, possibly different stores, so each of them stays.
+
     ``max_by`` is an ordinary aggregate, so each task keeps one candidate per key before the
     shuffle and a key loaded many times costs one row per task. ``n_rows`` counts the usable
     rows of the key, copies included.
     """
     rows = cleaning.usable_sales(sales).withColumn(
         "_order", load_order(F.col("loaded_at"), F.col("idx")))
-    out = rows.groupBy(*KEY).agg(
+    out = rows.groupBy(*KEY, F.when(F.col("regionid").isNull(), F.col("idx")).alias("_load")).agg(
         F.max_by("idx", "_order").alias("idx"),
         F.max_by("loaded_at", "_order").alias("loaded_at"),
         F.max_by("qty", "_order").alias("qty"),
@@ -74,14 +76,16 @@ def short_series_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reference SQL (DuckDB) ------------------------------------------------------------------------
 
+_LOAD_SQL = "CASE WHEN regionid IS NULL THEN idx END"
+
 LATEST_LOADS_SQL = f"""
 SELECT regionid, product, yearweek, idx, loaded_at, qty, n_rows FROM (
   SELECT regionid, product, yearweek, idx, loaded_at, {QTY_NUM_SQL} AS qty,
          count(*) OVER k AS n_rows,
-         row_number() OVER (PARTITION BY regionid, product, yearweek
+         row_number() OVER (PARTITION BY regionid, product, yearweek, {_LOAD_SQL}
                             ORDER BY loaded_at DESC, idx DESC) AS rn
   FROM weekly_sellout WHERE {USABLE_SQL}
-  WINDOW k AS (PARTITION BY regionid, product, yearweek)
+  WINDOW k AS (PARTITION BY regionid, product, yearweek, {_LOAD_SQL})
 ) t WHERE rn = 1
 """
 

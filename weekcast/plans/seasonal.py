@@ -2,7 +2,7 @@
 
 Each public function with the signature ``(spark, folder)`` reads the tables of ``folder`` and
 returns its result; where the job also writes tables (index, quarantine, report of short series)
-they go to the job's folder under the session's shared folder (see :mod:`weekcast.settings`).
+they go to a new folder per run under the session's shared folder (see :mod:`weekcast.settings`).
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from weekcast.plans.common import (
     overwrite_table,
     written,
 )
-from weekcast.settings import job_folder
+from weekcast.settings import run_folder
 from weekcast.sources.tables import read_table
 
 ORDER = 17
@@ -45,7 +45,7 @@ def build_seasonality_index(spark: SparkSession, sales: DataFrame, out: str,
     * ``out/quarantine``: every rejected input row (ids, period, quantity text, load id and
       time) with its reason;
     * ``out/short_series``: series with fewer than ``order`` usable rows, which get no index;
-    * ``out/index``: one row per region, product and week, overwritten on every run.
+    * ``out/index``: one row per region, product and week.
     """
     # The quarantine keeps the columns that identify and explain a row, so finding the few
     # rejected rows reads six columns of the table rather than all of them.
@@ -73,7 +73,7 @@ def build_seasonality_index(spark: SparkSession, sales: DataFrame, out: str,
 def seasonality_index(spark: SparkSession, folder: str) -> DataFrame:
     """Seasonal index per region, product and week of year (order 17, cap 700000)."""
     sales = read_table(spark, folder, "weekly_sellout")
-    return build_seasonality_index(spark, sales, job_folder(spark, "seasonality_index"))
+    return build_seasonality_index(spark, sales, run_folder(spark, "seasonality_index"))
 
 
 def seasonality_for_products(spark: SparkSession, folder: str,
@@ -84,7 +84,7 @@ def seasonality_for_products(spark: SparkSession, folder: str,
     rows = sz.seasonal_input(chosen, CAP, MAX_WEEK)
     ratios = sz.compressed_ratios(rows, ORDER)
     index = sz.seasonal_index(ratios, weight=runs.WEIGHT).select(*INDEX_COLUMNS)
-    return written(spark, index, job_folder(spark, "seasonality_for_products", "index"))
+    return written(spark, index, run_folder(spark, "seasonality_for_products", "index"))
 
 
 def seasonal_ratios(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,8 @@ executors share as well.
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +34,15 @@ def job_folder(spark: SparkSession, job: str, *parts: str) -> str:
     return "/".join([shared_folder(spark), "weekcast", job, *parts])
 
 
+def run_folder(spark: SparkSession, job: str, *parts: str) -> str:
+    """A new folder for the tables of one run of a job, below the job's own folder.
+
+    A later run, on the same input or another, leaves the results of earlier ones readable. Names
+    sort by time, so the newest run comes last.
+    """
+    return job_folder(spark, job, f"{time.time_ns()}-{uuid.uuid4().hex[:8]}", *parts)
+
+
 def source_tag(*paths: str) -> str:
     """Short stable tag of the input paths.
 
