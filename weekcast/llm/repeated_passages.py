@@ -78,7 +78,10 @@ def _anchors(docs: DataFrame) -> DataFrame:
 
 
 def _windows(docs: DataFrame) -> DataFrame:
-    """Hash of every window in ``runs``; ``later`` where the batch has an equal one before it."""
+    """Hash of every window in ``runs``; ``later`` where the batch has an equal one before it.
+
+    A later window is settled, so its hash is left out.
+    """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,7 +103,7 @@ def _windows(docs: DataFrame) -> DataFrame:
             first = np.searchsorted(window, window)
             later = (doc != doc[first]) | (start != start[first])
             back = np.lexsort((start, doc))
-            columns = [pa.array(x[back]) for x in (window, doc, start, later)]
+            columns = [pa.array(window[back], mask=later[back]), *(pa.array(x[back]) for x in (doc, start, later))]
             for a in range(0, len(back), 1 << 20):
                 yield pa.RecordBatch.from_arrays(
                     [c.slice(a, 1 << 20) for c in columns], ["window", "doc_id", "start", "later"]
