@@ -21,21 +21,41 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return language.identify_language(docs, samples).where("not rejected").select(docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a whole number that no other row has and that rises with ``doc_id``.
+
+    It is the ``doc_id`` itself where every row has one. Otherwise the rows are sorted, those
+    without an id first, numbered, and stored so that each keeps its number.
+    """
+    if docs.where("doc_id is null").isEmpty():
+        return docs.withColumn("_row", F.col("doc_id").cast("long"))
+    placed = docs.withColumns({"_content": F.xxhash64(*docs.columns), "_place": F.monotonically_increasing_id()})
+    in_order = placed.orderBy("doc_id", "_content", "_place").select(docs.columns)
+    return stored(in_order.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of every group of near duplicates, the one with the smallest id."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of every group of near duplicates, the one with the smallest id.
+
+    A document without an id comes before all that have one.
+    """
+    rows = with_row_key(docs)
+    found = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    kept = found.where("kept").select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def first_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document has; documents of which nothing stays are dropped.
 
-    Documents without such a passage keep their text as it is.
+    Documents without such a passage keep their text as it is. A document without an id comes
+    before all that have one.
     """
-    cut = repeated_passages.remove_repeated_passages(docs).where("n_removed > 0")
-    cut = cut.select("doc_id", F.col("text").alias("_cut"))
+    rows = with_row_key(docs)
+    cut = repeated_passages.remove_repeated_passages(rows.select(F.col("_row").alias("doc_id"), "text"))
+    cut = cut.where("n_removed > 0").select(F.col("doc_id").alias("_row"), F.col("text").alias("_cut"))
     text = F.coalesce("_cut", "text")
-    edited = docs.join(cut, "doc_id", "left").where("_cut is null or _cut != ''")
+    edited = rows.join(cut, "_row", "left").where("_cut is null or _cut != ''")
     edited = edited.withColumns({"n_chars": F.length(text).cast("long"), "text": text})
     return edited.select(docs.columns)
 

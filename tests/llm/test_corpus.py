@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from weekcast.llm import (
     benchmarks,
     dialogues,
@@ -192,3 +193,14 @@ def test_hash_of_kept_words(spark, tmp_path):
     corpus(spark, ["a  b", None]).write.parquet(str(tmp_path / "documents.parquet"))
     rows = repeated_passages.passage_report(spark, str(tmp_path)).orderBy("doc_id").collect()
     assert [r["kept_sha256"] for r in rows] == [hashlib.sha256(t).hexdigest() for t in (b"a b", b"")]
+
+
+def test_documents_without_an_id_stay_and_lose_repeated_passages(spark):
+    a, b, c, d = sentences(10, 4)
+    rows = [(None, a, 0), (None, b, 0), (None, a, 0), (7, c, 0), (8, b, 0), (None, f"{d} {c}", 0), (9, f"{d} end", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert sorted(r["text"] for r in kept.collect()) == sorted([a, b, c, f"{d} {c}", f"{d} end"])
+    cut = corpus_pipeline.first_passages(spark, kept, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in cut) == sorted([(0, a), (0, b), (0, f"{d} {c}"), (9, "end")])
+    assert all(r["n_chars"] == len(r["text"]) for r in cut if r["doc_id"] == 9)
