@@ -141,6 +141,20 @@ def test_leaks_are_found_inside_long_documents_only_where_planted(spark):
     assert benchmarks.without_leaks(corpus(spark, texts, leaks="own"), benchmark).columns == ["doc_id", "text", "leaks"]
 
 
+def test_items_with_parts_of_one_or_two_words_are_found(spark):
+    # The questions and texts are made up for this test.
+    items = [(1, "Which city is the capital of Norland", "Ostby"), (2, "Who built the tower of Norland", "Ada Lund")]
+    texts = [
+        "So which city is the capital of Norland ostby of course", "which city is the capital of Norland",
+        "who built the tower of Norland ada lund did", "who built the tower of Norland Lund Ada", "a red kite flies",
+    ]
+    asked = spark.createDataFrame(items, "item_id long, question string, answer string")
+    plain = spark.createDataFrame([(3, "red kite flies")], "item_id long, text string")
+    found = [benchmarks.with_leaks(corpus(spark, texts), b).orderBy("doc_id").collect() for b in (asked, plain)]
+    assert [[x["item_id"] for x in r["leaks"]] for r in found[0]] == [[1], [], [2], [], []]
+    assert [[x["item_id"] for x in r["leaks"]] for r in found[1]] == [[], [], [], [], [3]]
+
+
 def test_search_equals_a_full_product(spark):
     draw = np.random.default_rng(8)
     vectors = draw.normal(0, 0.2, (300, 16)).round(1)

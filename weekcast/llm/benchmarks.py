@@ -40,8 +40,8 @@ class Index:
     posted: np.ndarray
     weights: np.ndarray
     block_most: np.ndarray
-    questions: list[np.ndarray]
-    answers: list[np.ndarray]
+    questions: list[tuple[int, np.ndarray]]
+    answers: list[tuple[int, np.ndarray]]
     step: int
 
 
@@ -70,8 +70,15 @@ def build_index(items: list[tuple[int, str, str]], k1: float = 1.2, b: float = 0
     )
 
 
-def _sequences(words: np.ndarray) -> np.ndarray:
-    return np.unique(sequence_hashes(words, max(1, min(SEQUENCE_WORDS, len(words)))))
+def _sequences(words: np.ndarray) -> tuple[int, np.ndarray]:
+    """Words in a sequence and the distinct sequences; a part shorter than a sequence is one itself."""
+    size = max(1, min(SEQUENCE_WORDS, len(words)))
+    return size, np.unique(sequence_hashes(words, size))
+
+
+def _share_held(part: tuple[int, np.ndarray], words: np.ndarray) -> float:
+    size, sequences = part
+    return float(np.isin(sequences, sequence_hashes(words, size)).mean()) if len(sequences) else 1.0
 
 
 def find_leaks(index: Index, texts: pa.Array) -> list[dict[int, tuple[float, float, float]]]:
@@ -106,13 +113,10 @@ def find_leaks(index: Index, texts: pa.Array) -> list[dict[int, tuple[float, flo
         start = found.limits[text] + max(0, (p - first[text] - 1) * index.step)
         stop = min(found.limits[text] + (p - first[text] + 1) * index.step, found.limits[text + 1])
         for item in np.flatnonzero(scores >= LEAST_SCORE):
-            held = [
-                np.isin(part, sequence_hashes(found.hashes[start:stop], n)).mean() if len(part) else 1.0
-                for part, n in ((index.questions[item], SEQUENCE_WORDS), (index.answers[item], SEQUENCE_WORDS))
-            ]
+            held = [_share_held(part[item], found.hashes[start:stop]) for part in (index.questions, index.answers)]
             if min(held) >= LEAST_OVERLAP:
                 best = leaks[text].get(item, (0.0, 0.0, 0.0))
-                leaks[text][int(item)] = max(best, (float(scores[item]), *map(float, held)))
+                leaks[text][int(item)] = max(best, (float(scores[item]), *held))
     return leaks
 
 
