@@ -21,15 +21,17 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return language.identify_language(docs, samples).where("not rejected").select(docs.columns)
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
+def with_row_key(docs: DataFrame, once: bool = False) -> DataFrame:
     """Add ``_row``, a whole number that no other row has and that rises with ``doc_id``.
 
-    It is the ``doc_id`` itself where every row has one. Otherwise the rows are sorted, those
-    without an id first, numbered, and stored so that each keeps its number.
+    It is the ``doc_id`` itself where every row has one of its own. Otherwise the rows are sorted,
+    those without an id first, numbered, and stored so that each keeps its number. With ``once``,
+    equal rows are one.
     """
-    if docs.where("doc_id is null").isEmpty():
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
         return docs.withColumn("_row", F.col("doc_id").cast("long"))
-    placed = docs.withColumns({"_content": F.xxhash64(*docs.columns), "_place": F.monotonically_increasing_id()})
+    rows = docs.distinct() if once else docs
+    placed = rows.withColumns({"_content": F.xxhash64(*docs.columns), "_place": F.monotonically_increasing_id()})
     in_order = placed.orderBy("doc_id", "_content", "_place").select(docs.columns)
     return stored(in_order.withColumn("_row", F.monotonically_increasing_id()), "rows")
 
@@ -37,9 +39,10 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of every group of near duplicates, the one with the smallest id.
 
-    A document without an id comes before all that have one.
+    A document without an id comes before all that have one. Texts that share an id are documents
+    of their own.
     """
-    rows = with_row_key(docs)
+    rows = with_row_key(docs, once=True)
     found = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
     kept = found.where("kept").select(F.col("doc_id").alias("_row")).distinct()
     return rows.join(kept, "_row", "left_semi").select(docs.columns)
@@ -49,7 +52,7 @@ def first_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Cut passages that an earlier document has; documents of which nothing stays are dropped.
 
     Documents without such a passage keep their text as it is. A document without an id comes
-    before all that have one.
+    before all that have one. Rows that share an id are documents of their own, one before the other.
     """
     rows = with_row_key(docs)
     cut = repeated_passages.remove_repeated_passages(rows.select(F.col("_row").alias("doc_id"), "text"))

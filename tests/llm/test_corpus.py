@@ -218,3 +218,14 @@ def test_documents_without_an_id_stay_and_lose_repeated_passages(spark):
     cut = corpus_pipeline.first_passages(spark, kept, "").collect()
     assert sorted((r["doc_id"] or 0, r["text"]) for r in cut) == sorted([(0, a), (0, b), (0, f"{d} {c}"), (9, "end")])
     assert all(r["n_chars"] == len(r["text"]) for r in cut if r["doc_id"] == 9)
+
+
+def test_repeated_rows_stay_once_and_texts_that_share_an_id_stay_apart(spark):
+    a, b, c, d = sentences(11, 4)
+    rows = [(1, a)] * 3 + [(5, f"{b} {a} end"), (5, c), (6, ""), (6, ""), (7, f"{d} {c}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.lit(0))
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept)) == sorted(set(rows))
+    copies = docs.where("doc_id != 6").union(docs.where("doc_id = 5"))
+    cut = corpus_pipeline.first_passages(spark, copies, "").select("doc_id", "text").collect()
+    assert sorted(map(tuple, cut)) == sorted([(1, a), (5, f"{b} end"), (5, c), (7, d)])
