@@ -122,3 +122,11 @@ def test_query_tables_binds_dataframes(spark, small):
     got = query_tables(spark, "SELECT count(*) AS n FROM {s} JOIN {r} USING (regionid)",
                        s=sales, r=regions).first().n
     assert got == sales.join(regions, "regionid").count()
+
+
+def test_tags_keep_a_line_break_after_the_last_separator(spark):
+    from weekcast.operators.pricing import split_tags
+
+    made = spark.createDataFrame([("a", "IT;\n"), ("b", "IT;SERVICE;;")], "id string, tags string")
+    found = sorted((r["id"], r["pos"], r["tag"]) for r in split_tags(made, "tags", ["id"]).collect())
+    assert found == [("a", 0, "IT"), ("a", 1, "\n"), ("b", 0, "IT"), ("b", 1, "SERVICE")]

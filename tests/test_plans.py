@@ -71,5 +71,11 @@ def test_window_jobs_shuffle_series_once_after_combining_copies(spark, small):
         plan = plan_of(job(spark, small))
         assert plan.count("Exchange hashpartitioning") == 2, (job.__name__, plan)
         assert "partial_count" in plan, job.__name__
-    plan = plan_of(series.series_position(spark, small))
-    assert plan.count("Exchange hashpartitioning") == 2 and "partial_count" in plan, plan
+
+
+def test_series_position_counts_copies_once_for_both_its_branches(spark, small):
+    positions = series.series_position(spark, small)
+    positions.collect()
+    final = plan_of(positions).split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == final.count("partial_count") == 1, final
+    assert final.count("ReusedExchange") == 1, final

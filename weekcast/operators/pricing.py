@@ -110,7 +110,7 @@ def split_tags(df: DataFrame, column: str, keys: Sequence[str], sep: str = ";")
     ``n_chars`` is the length of the original text and ``joined`` the text without separators.
     """
     quoted = "".join(f"\\{ch}" for ch in sep)
-    stripped = F.regexp_replace(F.col(column), f"({quoted})+$", "")
+    stripped = F.regexp_replace(F.col(column), f"({quoted})+\\z", "")
     rows = df.where(F.col(column).isNotNull() & (stripped != ""))
     return rows.select(
         *keys,

@@ -9,6 +9,7 @@ from weekcast.functions import parse_number
 from weekcast.operators import cleaning, enrich
 from weekcast.plans.common import NUMBER_OK_SQL, QTY_NUM_SQL
 from weekcast.settings import run_folder
+from weekcast.sources.results import publish_run
 from weekcast.sources import catalog, files
 from weekcast.sources.jdbc import write_jdbc
 from weekcast.sources.tables import read_table
@@ -108,9 +109,15 @@ def export_enriched_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_csv_parts(spark: SparkSession, folder: str) -> DataFrame:
-    """The sell-out table written as CSV parts with a header, read back as text."""
-    out = run_folder(spark, "export_csv_parts", "csv")
+    """The sell-out table written as CSV parts with a header, read back as text.
+
+    Each run has a folder of its own; the newest complete one is the current export (see
+    :mod:`weekcast.sources.results`).
+    """
+    run = run_folder(spark, "export_csv_parts")
+    out = f"{run}/csv"
     files.write_csv(files.as_text(read_table(spark, folder, "weekly_sellout")), out, header=True)
+    publish_run(spark, run)
     return files.read_back_csv(spark, out, SELLOUT_COLUMNS)
 
 

@@ -23,6 +23,7 @@ from weekcast.plans.common import (
     written,
 )
 from weekcast.settings import run_folder
+from weekcast.sources.results import publish_run
 from weekcast.sources.tables import read_table
 
 CAP = 700000.0
@@ -199,7 +200,10 @@ def product_extract_named(spark: SparkSession, folder: str,
 def build_uplift_extract(spark: SparkSession, sales: DataFrame, out: str,
                          products: Sequence[str], min_year: int = MIN_YEAR,
                          weeks: Sequence[str] = ("52",), factor: float = FACTOR) -> DataFrame:
-    """Writes the uplift extract (five declared columns) and its rejected rows under ``out``."""
+    """Writes the uplift extract (five declared columns) and its rejected rows under ``out``.
+
+    The view ``uplift_extract`` then shows the newest extract.
+    """
     checked = cleaning.check_sales(sales)
     rejected = checked.where(F.col("reason").isin(cleaning.BAD_PERIOD, cleaning.BAD_QTY))
     overwrite_table(rejected, f"{out}/rejected", few_rows=True)
@@ -210,7 +214,9 @@ def build_uplift_extract(spark: SparkSession, sales: DataFrame, out: str,
     rows = cleaning.uplift(rows, "qty", factor)
     extract = cleaning.conform_schema(
         rows.select("regionid", "product", "yearweek", "qty", "qty_new"), EXTRACT_LAYOUT)
-    return written(spark, extract, f"{out}/extract")
+    stored = written(spark, extract, f"{out}/extract")
+    publish_run(spark, out, "uplift_extract", "extract")
+    return stored
 
 
 def uplift_extract(spark: SparkSession, folder: str) -> DataFrame:

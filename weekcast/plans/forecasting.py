@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from weekcast.operators import cleaning, filters, forecast, reshape
 from weekcast.plans.common import written
 from weekcast.settings import run_folder
+from weekcast.sources.results import publish_run
 from weekcast.sources.tables import read_table
 
 START, END, CUTOFF = "201501", "201652", "201630"
 SCORED_COLUMNS = ["regionid", "productgroup", "product", "item", "yearweek", "qty", "prediction"]
+REPORT_TABLE = "forecast_report"
 
 
 def _inputs(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +98,8 @@ def build_forecast_report(spark: SparkSession, promo: DataFrame, out: str) -> Da
     * ``out/metrics``: hold-out size, RMSE and MAE;
     * ``out/tree.txt``: the tree's splits and leaf values in readable form;
     * ``out/report``: ``MEASURE`` (``REAL-QTY`` or ``PREDICTION-QTY``), ``PRODUCTGROUP``,
-      ``PRODUCT``, ``ITEM``, ``YEARWEEK``, ``SALES``, overwritten on every run.
+      ``PRODUCT``, ``ITEM``, ``YEARWEEK``, ``SALES``; the view ``forecast_report`` shows the
+      newest one.
     """
     inputs = forecast.model_input(promo, START, END)
     train, test = forecast.split_by_period(inputs, CUTOFF)
@@ -111,7 +114,9 @@ def build_forecast_report(spark: SparkSession, promo: DataFrame, out: str) -> Da
     wide = cleaning.normalize_columns(wide, "upper")
     report = reshape.stack_measures(wide, ["PRODUCTGROUP", "PRODUCT", "ITEM", "YEARWEEK"],
                                     ["REAL-QTY", "PREDICTION-QTY"])
-    return written(spark, report, f"{out}/report")
+    stored = written(spark, report, f"{out}/report")
+    publish_run(spark, out, REPORT_TABLE, "report")
+    return stored
 
 
 def forecast_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,7 @@ from weekcast.plans.common import (
     written,
 )
 from weekcast.settings import run_folder
+from weekcast.sources.results import publish_run
 from weekcast.sources.tables import read_table
 
 ORDER = 17
@@ -33,6 +34,7 @@ MAX_WEEK = 52
 # product of the smallest scale.
 CHOSEN_PRODUCTS = ("P34015", "P51139", "P14624")
 
+INDEX_TABLE = "seasonality_index"
 INDEX_COLUMNS = ["regionid", "product", "week", "avg_volume", "avg_ma", "avg_ratio"]
 QUARANTINE_COLUMNS = ["regionid", "product", "yearweek", "qty", "idx", "loaded_at", "reason"]
 
@@ -46,6 +48,8 @@ def build_seasonality_index(spark: SparkSession, sales: DataFrame, out: str,
       time) with its reason;
     * ``out/short_series``: series with fewer than ``order`` usable rows, which get no index;
     * ``out/index``: one row per region, product and week.
+
+    The run is then published: the view ``seasonality_index`` shows the newest index.
     """
     # The quarantine keeps the columns that identify and explain a row, so finding the few
     # rejected rows reads six columns of the table rather than all of them.
@@ -67,6 +71,7 @@ def build_seasonality_index(spark: SparkSession, sales: DataFrame, out: str,
         overwrite_table(short, f"{out}/short_series", few_rows=True)
     finally:
         weekly.unpersist()
+    publish_run(spark, out, INDEX_TABLE, "index")
     return index
 
 
