@@ -134,3 +134,19 @@ def crc32_remainder(column: str, modulus: int):
     from pyspark.sql import functions as F
 
     return F.crc32(F.col(column).cast("string").cast("binary")) % modulus
+
+
+def join_words(words: Words, kept: np.ndarray) -> pa.Array:
+    """The texts of ``words`` made of the words that ``kept`` marks, with single spaces between them."""
+    chosen = np.flatnonzero(kept)
+    sizes = words.ends[chosen] - words.starts[chosen] + 1
+    limits = np.searchsorted(chosen, words.limits)
+    filled = np.diff(limits) > 0
+    done = np.append(0, np.cumsum(sizes))
+    from_byte = np.repeat(words.starts[chosen] - done[:-1], sizes) + np.arange(done[-1])
+    chars = np.append(words.raw, np.uint8(32))[from_byte]
+    chars[done[1:] - 1] = 32
+    last = np.ones(len(chars), bool)
+    last[done[limits[1:][filled]] - 1] = False  # no space after the last word of a text
+    offsets = done[limits] - np.append(0, np.cumsum(filled))
+    return pa.LargeStringArray.from_buffers(len(limits) - 1, pa.py_buffer(offsets), pa.py_buffer(chars[last])).cast(pa.string())

@@ -30,10 +30,11 @@ ENCODED_AT_ONCE = 10_000  # the library's results are far larger than the ids in
 
 _WHITE = r"\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200b}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}"
 #: Two white-space characters in a row, one that is neither space nor line break, or a full stop or
-#: comma that ends a run of punctuation: such texts are cut at plain places only.
+#: comma that ends a run of punctuation: such texts are cut at plain places only. U+0130 counts as
+#: punctuation, because its lower case ends in a combining dot.
 _UNUSUAL = (
     rf"[{_WHITE}][{_WHITE}]|[^\PZ ]|[\x00\t\v\f\r\x1c-\x1f\x{{85}}\x{{200b}}\x{{feff}}]"
-    r"|(?:^|[^\pL\pN])[.,](?:[ \n]|$)"
+    r"|(?:^|[^\pL\pN]|\x{130})[.,](?:[ \n]|$)"
 )
 _SAFE_CUT = re.compile(r"(?<=[!-~])(?= [!-~])")
 
@@ -78,7 +79,7 @@ class UnitTokenizer:
     def _places(self, units: pa.Array) -> np.ndarray:
         """Where each unit is remembered; unknown ones are encoded in one batch."""
         coded = units.dictionary_encode()
-        strings = coded.dictionary.to_pylist()
+        strings = coded.dictionary.to_numpy(False).tolist()
         if len(self.known) + len(strings) > self.most_units:
             self.forget()
         new = [u for u in strings if u not in self.known]
