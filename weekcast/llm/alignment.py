@@ -7,7 +7,7 @@ ends first, or both at a cut, and drops finished documents from the vector. Docu
 longer than the rest are entered as several lanes, cut where a word begins, since both sides end a
 token there.
 
-How often two ids meet is counted over the whole corpus. Documents stay in bundles of one slice each, so
+How often two ids meet is counted over the whole corpus. Documents stay in bundles of a few slices, so
 the counts are looked up once per bundle and pair of ids, not once per document.
 """
 
@@ -28,9 +28,10 @@ from weekcast.llm.storage import stored
 from weekcast.llm.text import row_slices, text_bytes
 from weekcast.llm.tokens import ENCODED_AT_ONCE
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 3 << 19
+BUNDLE_SLICES = 4
 LANE_WORDS = 64
-MOST_WORDS = 600_000
+MOST_WORDS = 400_000
 #: A space after a visible character. No token of either kind goes on from one to the other.
 _WORD_START = r"([\pL\pM\pN\pP\pS]) "
 
@@ -162,7 +163,7 @@ def lockstep(
     ``end_a`` and ``end_b`` are byte positions; ``a`` and ``b`` the first tokens of each lane and ``stop`` the
     token of A after its last. Both sides of a lane end at the same byte.
     """
-    links_a, links_b, cuts_a, cuts_b = ([np.zeros(0, np.int64)] for _ in range(4))
+    links_a, links_b, cuts_a, cuts_b = ([np.zeros(0, np.int32)] for _ in range(4))
     going = a < stop
     a, b, stop = a[going], b[going], stop[going]
     while len(a):
@@ -215,7 +216,7 @@ def align_slice(known: Vocabularies, texts: pa.Array) -> dict[str, pa.Array]:
     place = np.arange(len(words)) - np.repeat(docs[:-1], sizes)
     lanes = np.append(np.flatnonzero(place % LANE_WORDS == 0), len(words))
     end_a, end_b = np.cumsum(known.a.sizes[ids[0]]), np.cumsum(known.b.sizes[ids[1]])
-    first = [limits[lanes] for limits in word_limits]
+    first = [limits[lanes].astype(np.int32) for limits in word_limits]
     links_a, links_b, *cuts = lockstep(end_a, end_b, first[0][:-1], first[1][:-1], first[0][1:])
     cuts = [np.sort(c) for c in cuts]
     limits = [own[docs] for own in word_limits]
@@ -223,13 +224,14 @@ def align_slice(known: Vocabularies, texts: pa.Array) -> dict[str, pa.Array]:
     width = len(known.b.sizes)
     doc = np.repeat(np.arange(len(texts)), np.diff(limits[0]))
     pair = (doc[links_a] * len(known.a.sizes) + ids[0][links_a]) * width + ids[1][links_b]
+    linked = np.bincount(doc[links_a], minlength=len(texts))
+    del links_a, links_b
     pair, times = np.unique(pair, return_counts=True)
     held, pair = np.divmod(pair, len(known.a.sizes) * width)
     pair_limits = pa.array(np.searchsorted(held, np.arange(len(texts) + 1)), pa.int32())
     labels = np.array([str(i) for i in range(max(len(known.a.sizes), width))], "S")
     labels = labels.view(np.uint8).reshape(len(labels), -1)
-    counts = [np.diff(limits[0]), np.diff(limits[1]), np.diff(np.searchsorted(cuts[0], limits[0])),
-              np.bincount(doc[links_a], minlength=len(texts))]
+    counts = [np.diff(limits[0]), np.diff(limits[1]), np.diff(np.searchsorted(cuts[0], limits[0])), linked]
     return dict(zip(("n_a", "n_b", "n_groups", "n_links"), map(pa.array, counts))) | {
         "groups": _group_texts(ids, cuts, limits, labels),
         "pairs": pa.ListArray.from_arrays(pair_limits, pa.array(pair // width << 32 | pair % width)),
@@ -257,13 +259,14 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
         key = (byte_level, pieces)
         if key not in _LOADED:
             _LOADED[key] = Vocabularies(*key)
-        bundle = TaskContext.get().partitionId() << 32
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for start, stop in row_slices(batch.column(1), SLICE_BYTES):
                 part = batch.slice(start, stop - start)
-                columns = {"bundle": pa.array(np.full(len(part), bundle)), "doc_id": part.column(0)}
+                bundle = np.full(len(part), number // BUNDLE_SLICES)
+                columns = {"bundle": pa.array(bundle), "doc_id": part.column(0)}
                 yield pa.RecordBatch.from_pydict(columns | align_slice(_LOADED[key], part.column(1)))
-                bundle += 1
+                number += 1
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(aligned, ALIGNED)
 
