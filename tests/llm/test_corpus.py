@@ -25,6 +25,7 @@ from weekcast.llm import (
     toxicity,
 )
 from weekcast.llm.text import Words
+from weekcast.llm.training import chosen_documents, once_each
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = ["", None, " ", "a", "  two  words\n\n", "x\ty\r\nz", "é́ naïve ΑΣ.", "<|endoftext|> a. b", "it's.. ok!?."]
@@ -90,14 +91,8 @@ def test_packing_places_every_token_once(spark):
     assert packing.pack_documents(docs.limit(0), vocabulary("word_bpe_49k.json")).count() == 0
 
 
-def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
-    draw, texts = random.Random(3), [None, "", "One two", "one TWO", "one"]
-    for base in sentences(4, 12, 80):
-        for edits in (0, 0, 1, 2, 3, 5, 9):
-            words = base.split()
-            for _ in range(edits):
-                words[draw.randrange(len(words))] = "new" + str(draw.randrange(99))
-            texts.append(" ".join(words))
+def plain_components(texts):
+    """The smallest text that each one reaches through links, and the shingle sets, by comparing all pairs."""
     sets = []
     for text in texts:
         words = WORD.findall((text or "").lower())
@@ -108,6 +103,20 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
             if a and 100 * len(a & sets[j]) >= 75 * len(a | sets[j]):
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
+    return group, sets
+
+
+@pytest.mark.parametrize("crowd", [8, 0])
+def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, monkeypatch, crowd):
+    monkeypatch.setattr(near_duplicates, "PAIRS_PER_DOCUMENT", crowd)
+    draw, texts = random.Random(3), [None, "", "One two", "one TWO", "one"]
+    for base in sentences(4, 12, 80):
+        for edits in (0, 0, 1, 2, 3, 5, 9):
+            words = base.split()
+            for _ in range(edits):
+                words[draw.randrange(len(words))] = "new" + str(draw.randrange(99))
+            texts.append(" ".join(words))
+    group, sets = plain_components(texts)
     rows = near_duplicates.near_duplicates(corpus(spark, texts)).orderBy("doc_id").collect()
     assert [r["component_id"] for r in rows] == group
     assert [r["n_shingles"] for r in rows] == [len(s) for s in sets]
@@ -203,6 +212,68 @@ def test_scores_rank_held_out_documents(spark, report, label, column):
     assert share[label] > 0.6 and share[1 - label] > 0.95
 
 
+def test_a_large_group_of_near_copies(spark):
+    draw, texts = random.Random(12), []
+    for _ in range(300):
+        words = [f"w{i}" for i in range(200)]
+        for _ in range(draw.randint(1, 7)):
+            words[draw.randrange(200)] = f"n{draw.randrange(9999)}"
+        texts.append(" ".join(words))
+    rows = near_duplicates.near_duplicates(corpus(spark, texts)).orderBy("doc_id").collect()
+    assert [r["component_id"] for r in rows] == plain_components(texts)[0]
+
+
+OPERATORS = [
+    toxicity.document_toxicity, benchmarks.benchmark_leaks, packing.packed_corpus, dialogues.conversation_views,
+    quality.document_quality, near_duplicates.duplicate_groups, search.nearest_embeddings, tokens.document_tokens,
+    repeated_passages.passage_report, language.document_languages, corpus_pipeline.run,
+]
+
+
+@pytest.fixture(scope="module")
+def without_rows(spark, tmp_path_factory):
+    source, folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), tmp_path_factory.mktemp("empty")
+    for name in ("documents", "labels", "benchmark", "conversations", "embeddings"):
+        spark.read.parquet(f"{source}/{name}.parquet").limit(0).write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize("query", OPERATORS, ids=lambda q: q.__module__.split(".")[-1])
+def test_empty_tables_give_empty_results(spark, without_rows, query):
+    assert query(spark, without_rows).count() == 0
+
+
+def test_documents_without_labels_score_nothing(spark, without_rows, tmp_path):
+    corpus(spark, ODD).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.read.parquet(f"{without_rows}/labels.parquet").write.parquet(str(tmp_path / "labels.parquet"))
+    for report in (toxicity.document_toxicity, quality.document_quality):
+        rows = report(spark, str(tmp_path)).collect()
+        assert len(rows) == len(ODD) and all(r["score"] < 1e-9 and r["predicted"] == 0 for r in rows)
+    found = language.identify_language(corpus(spark, ODD), {}).orderBy("doc_id").collect()
+    assert {(r["lang_pred"], r["score"]) for r in found} == {("und", 0.0)}
+    assert [r["rejected"] for r in found] == [not any(c.isalpha() for c in t or "") for t in ODD]
+
+
+def test_training_counts_each_text_once(spark):
+    docs = corpus(spark, ["same"] * 50 + [f"text {i}" for i in range(20)] + [None, ""])
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("mark"))
+    wanted = {0: 1000, 1: 1000}
+    rows = once_each(chosen_documents(docs, labels.union(labels), "mark", wanted).collect(), wanted)
+    assert sorted(r["text"] for r in rows) == sorted(["same"] + [f"text {i}" for i in range(20)])
+    assert len(once_each(rows, {0: 3, 1: 4})) == 7 and len(once_each(rows, {None: 5})) == 5
+
+
+def test_stages_keep_source_columns_of_any_name(spark):
+    a, b = sentences(13, 2)
+    rows = [(1, f"{a} plus", 0, "s", "r", "k"), (2, b, 0, "s", "r", "k"), (3, f"{b} {a}", 0, "s", "r", "k")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, score string, _row string, row string")
+    docs = docs.withColumn("lang", F.lit("xx"))
+    for stage in (corpus_pipeline.known_language, corpus_pipeline.one_of_each_group, corpus_pipeline.first_passages):
+        docs = stage(spark, docs, "")
+        assert docs.columns == ["doc_id", "text", "n_chars", "score", "_row", "row", "lang"]
+        assert {tuple(r)[3:] for r in docs.collect()} == {("s", "r", "k", "xx")}
+
+
 def test_hash_of_kept_words(spark, tmp_path):
     corpus(spark, ["a  b", None]).write.parquet(str(tmp_path / "documents.parquet"))
     rows = repeated_passages.passage_report(spark, str(tmp_path)).orderBy("doc_id").collect()

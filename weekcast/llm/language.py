@@ -28,19 +28,21 @@ LEAST_MARGIN = 0.004
 UNKNOWN = "und"
 
 
-def language_samples(docs: DataFrame, bytes_each: int = DICTIONARY_BYTES) -> dict[str, bytes]:
+def language_samples(
+    docs: DataFrame, bytes_each: int = DICTIONARY_BYTES, most_of_a_doc: int = MOST_OF_A_DOC
+) -> dict[str, bytes]:
     """Raw dictionary text per non-null value of ``lang``: at most ``bytes_each`` bytes.
 
     Languages with more documents come first, which decides between equal sizes.
 
     The text comes from at most SAMPLE_DOCS documents of a language, those with the smallest hash
-    of their text, and no more than MOST_OF_A_DOC characters from the middle of each, so that one
+    of their text, and no more than ``most_of_a_doc`` characters from the middle of each, so that one
     long document cannot fill a dictionary. Only this bounded sample reaches the driver.
     """
-    middle = F.greatest(F.lit(1), (F.length("text") / 2 - MOST_OF_A_DOC // 2).cast("int"))
+    middle = F.greatest(F.lit(1), (F.length("text") / 2 - most_of_a_doc // 2).cast("int"))
     ranked = (
-        docs.where("lang is not null and text rlike '[[:alpha:]]|[^ -~]'")
-        .select("lang", F.xxhash64("text").alias("h"), F.substring("text", middle, F.lit(MOST_OF_A_DOC)).alias("part"))
+        docs.where("lang is not null and text rlike '\\\\p{L}'")
+        .select("lang", F.xxhash64("text").alias("h"), F.substring("text", middle, F.lit(most_of_a_doc)).alias("part"))
         .groupBy("lang", F.pmod("h", F.lit(SAMPLE_DOCS)).alias("slot"))
         .agg(F.min(F.struct("h", "part")).alias("first"), F.count("*").alias("n"))
         .orderBy("slot")
@@ -97,10 +99,12 @@ def identify_language(
     ``score`` is between 0 and 1 and grows with the relative distance of the second-best
     language. ``rejected`` is true where that distance is below ``least_margin``, and for a null
     text or one without any letter, which have ``und`` as language and score 0. With one known
-    language, every text with letters has it and score 1. Columns of these names are replaced.
+    language, every text with letters has it and score 1; without any, texts with letters are ``und`` with
+    score 0 too, but not rejected. Columns of these names are replaced.
     """
     if not samples:
-        raise ValueError("no labelled text to learn a language from")
+        letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "rejected": ~letters})
     names = np.array(list(samples))
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")

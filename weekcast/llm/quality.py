@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from weekcast.llm.ngrams import ngram_buckets
 from weekcast.llm.text import crc32_remainder, row_slices
+from weekcast.llm.training import chosen_documents, once_each
 
 SIZES = (1, 2, 3)
 BITS = 12
@@ -74,9 +75,12 @@ class Neighbours:
 
 
 def fit(counts: np.ndarray, labels: np.ndarray, dimensions: int = DIMENSIONS) -> Neighbours:
-    """Latent-semantic vectors of labelled documents, by a randomised decomposition."""
+    """Latent-semantic vectors of labelled documents, by a randomised decomposition.
+
+    Without any, a blank one of label 0 stands for them.
+    """
     if not len(counts):
-        raise ValueError("no labelled documents")
+        counts, labels = np.zeros((1, (1 << BITS) + 2), np.float32), np.zeros(1)
     seen = (counts > 0).sum(axis=0)
     rarity = (np.log((1 + len(counts)) / (1 + seen)) + 0.1).astype(np.float32)
     rarity[-2:] = 8.0, 1.0
@@ -92,20 +96,22 @@ def fit(counts: np.ndarray, labels: np.ndarray, dimensions: int = DIMENSIONS) ->
     return model
 
 
-def reference_documents(labelled: DataFrame, label: str, most: int = REFERENCE_DOCS):
-    """Counts and labels of at most ``most`` labelled documents, those with the smallest text hash."""
+def reference_documents(docs: DataFrame, labels: DataFrame, label: str, most: int = REFERENCE_DOCS):
+    """Counts and labels of at most ``most`` labelled documents; ``labels`` has ``doc_id`` and ``label``."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = damped_counts(batch.column(1)).astype(np.float16)
+            rows = damped_counts(batch.column(3)).astype(np.float16)
             packed = pa.array([r.tobytes() for r in rows], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int32()), packed], ["label", "counts"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], packed], ["label", "rank", "text_hash", "counts"])
 
-    some = labelled.where(F.col(label).isNotNull()).select(F.col(label).alias("label"), "text")
-    some = some.orderBy(F.xxhash64("text")).limit(most)
-    rows = some.mapInArrow(counted, "label int, counts binary").toArrow()
-    table = np.array([np.frombuffer(x.as_py(), np.float16) for x in rows["counts"]], np.float32)
-    return table, rows["label"].to_numpy()
+    wanted = {None: most}
+    kinds = "label int, rank long, text_hash long, counts binary"
+    rows = once_each(chosen_documents(docs, labels, label, wanted).mapInArrow(counted, kinds).collect(), wanted)
+    table = np.zeros((len(rows), (1 << BITS) + 2), np.float32)
+    for i, row in enumerate(rows):
+        table[i] = np.frombuffer(row["counts"], np.float16)
+    return table, np.array([row["label"] for row in rows], np.int64)
 
 
 def score_quality(docs: DataFrame, model: Neighbours) -> DataFrame:
@@ -132,10 +138,12 @@ def score_quality(docs: DataFrame, model: Neighbours) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality of every document, learnt from the labelled documents that are not held out."""
+    """Quality of every document, learnt from the labelled documents that are not held out.
+
+    Copies of a text count once among them, and so do repeated labels. Without labels every score is 0.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    docs = docs.withColumn("held_out", crc32_remainder("doc_id", 3) == 1)
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
-    labelled = docs.where("not held_out").join(labels, "doc_id")
-    scored = score_quality(docs, fit(*reference_documents(labelled, "quality")))
+    model = fit(*reference_documents(docs, labels.where(crc32_remainder("doc_id", 3) != 1), "quality"))
+    scored = score_quality(docs.withColumn("held_out", crc32_remainder("doc_id", 3) == 1), model)
     return scored.select("doc_id", "held_out", "score", "predicted")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from weekcast.llm.ngrams import ngram_buckets
 from weekcast.llm.text import crc32_remainder, row_slices
+from weekcast.llm.training import chosen_documents, once_each
 
 SIZES = (3, 4, 5)
 BITS = 17
@@ -48,10 +49,11 @@ def train(
     Subwords of fewer than LEAST_DOCS texts keep a zero embedding. ``prior`` is the share of label
     1 among all labelled texts; the bias is moved from the share in the sample to it. The model is
     linear behind the average, so an embedding times the difference of the two class weights is
-    all that scoring needs. Steps follow Adam, with decay, on batches of 64 texts.
+    all that scoring needs. Steps follow Adam, with decay, on batches of 64 texts. With texts of one label only,
+    every text will have that label; with none, label 0.
     """
     if not len(bags) or labels.min() == labels.max():
-        raise ValueError("training needs texts of both labels")
+        return np.zeros(1 << BITS, np.float32), 30.0 if len(bags) and labels[0] else -30.0
     rng = np.random.default_rng(seed)
     common = np.bincount(np.concatenate([b for b, _ in bags]), minlength=1 << BITS) >= LEAST_DOCS
     used = np.flatnonzero(common)
@@ -91,35 +93,25 @@ def _sums(owner: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     return np.stack(columns, axis=1).astype(np.float32)
 
 
-def training_bags(labelled: DataFrame, label: str, most: int = TRAINING_DOCS):
+def training_bags(docs: DataFrame, labels: DataFrame, label: str, most: int = TRAINING_DOCS):
     """Bags and labels of at most ``most`` documents, half of each label, and the prior of label 1.
 
-    The documents with the smallest hash of their text are taken. Only their bags, which cannot
-    outgrow the number of buckets, reach the driver.
+    ``labels`` has ``doc_id`` and ``label``. Texts become bags where they are read; only the bags of the chosen
+    documents, which cannot outgrow the number of buckets, reach the driver.
     """
 
     def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(subword_bags(batch.column(1)))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).cast(pa.int32()),
-                    pa.array([b.tobytes() for b, _ in found], pa.binary()),
-                    pa.array([s.tobytes() for _, s in found], pa.binary()),
-                ],
-                ["label", "buckets", "shares"],
-            )
-
-    some = [
-        labelled.where((F.col(label) == value) & (F.length("text") > 0))
-        .select(F.col(label).alias("label"), "text")
-        .orderBy(F.xxhash64("text"))
-        .limit(most // 2)
-        for value in (0, 1)
-    ]
-    rows = some[0].union(some[1]).mapInArrow(bags, "label int, buckets binary, shares binary").collect()
+            found = list(subword_bags(batch.column(3)))
+            packed = [pa.array([part[k].tobytes() for part in found], pa.binary()) for k in (0, 1)]
+            names = ["label", "rank", "text_hash", "buckets", "shares"]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *packed], names)
+
+    wanted = {0: most // 2, 1: most // 2}
+    kinds = "label int, rank long, text_hash long, buckets binary, shares binary"
+    rows = once_each(chosen_documents(docs, labels, label, wanted).mapInArrow(bags, kinds).collect(), wanted)
     read = lambda row: (np.frombuffer(row["buckets"], np.int32), np.frombuffer(row["shares"], np.float32))
-    share = labelled.agg(F.avg(F.col(label).cast("double"))).first()[0]
+    share = labels.agg(F.avg(F.col(label).cast("double"))).first()[0]
     return [read(r) for r in rows], np.array([r["label"] for r in rows], np.int64), share
 
 
@@ -148,10 +140,12 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFram
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """Toxicity of every document, learnt from the labelled documents that are not held out."""
+    """Toxicity of every document, learnt from the labelled documents that are not held out.
+
+    Copies of a text count once in training, and so do repeated labels. Without labels every score is 0.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    docs = docs.withColumn("held_out", crc32_remainder("doc_id", 5) == 0)
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    labelled = docs.where("not held_out").join(labels, "doc_id")
-    scored = score_toxicity(docs, train(*training_bags(labelled, "toxic")))
+    model = train(*training_bags(docs, labels.where(crc32_remainder("doc_id", 5) != 0), "toxic"))
+    scored = score_toxicity(docs.withColumn("held_out", crc32_remainder("doc_id", 5) == 0), model)
     return scored.select("doc_id", "held_out", "score", "predicted")
