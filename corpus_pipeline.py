@@ -18,22 +18,24 @@ from weekcast.llm.storage import stored
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents whose language can be told."""
     samples = language.language_samples(docs)
-    return language.identify_language(docs, samples).where("not rejected").select(docs.columns)
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), "text")
+    return language.identify_language(whole, samples).where("not rejected").select("doc.*")
 
 
-def with_row_key(docs: DataFrame, once: bool = False) -> DataFrame:
-    """Add ``_row``, a whole number that no other row has and that rises with ``doc_id``.
+def keyed(docs: DataFrame, once: bool = False) -> DataFrame:
+    """Every document as a struct ``doc``, its ``text``, and ``row``, a whole number that rises with ``doc_id``.
 
-    It is the ``doc_id`` itself where every row has one of its own. Otherwise the rows are sorted,
-    those without an id first, numbered, and stored so that each keeps its number. With ``once``,
-    equal rows are one.
+    The number is the ``doc_id`` itself where every document has one of its own. Otherwise the documents are
+    sorted, those without an id first, numbered, and stored so that each keeps its number. With ``once``, equal
+    documents are one.
     """
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), "text")
     if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
-        return docs.withColumn("_row", F.col("doc_id").cast("long"))
-    rows = docs.distinct() if once else docs
-    placed = rows.withColumns({"_content": F.xxhash64(*docs.columns), "_place": F.monotonically_increasing_id()})
-    in_order = placed.orderBy("doc_id", "_content", "_place").select(docs.columns)
-    return stored(in_order.withColumn("_row", F.monotonically_increasing_id()), "rows")
+        return rows.withColumn("row", F.col("doc.doc_id").cast("long"))
+    rows = rows.distinct() if once else rows
+    placed = rows.withColumns({"content": F.xxhash64("doc"), "place": F.monotonically_increasing_id()})
+    in_order = placed.orderBy("doc.doc_id", "content", "place").select("doc", "text")
+    return stored(in_order.withColumn("row", F.monotonically_increasing_id()), "rows")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,10 +44,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     A document without an id comes before all that have one. Texts that share an id are documents
     of their own.
     """
-    rows = with_row_key(docs, once=True)
-    found = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
-    kept = found.where("kept").select(F.col("doc_id").alias("_row")).distinct()
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    rows = keyed(docs, once=True)
+    found = near_duplicates.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
+    kept = found.where("kept").select(F.col("doc_id").alias("row")).distinct()
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def first_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -54,13 +56,13 @@ def first_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     Documents without such a passage keep their text as it is. A document without an id comes
     before all that have one. Rows that share an id are documents of their own, one before the other.
     """
-    rows = with_row_key(docs)
-    cut = repeated_passages.remove_repeated_passages(rows.select(F.col("_row").alias("doc_id"), "text"))
-    cut = cut.where("n_removed > 0").select(F.col("doc_id").alias("_row"), F.col("text").alias("_cut"))
-    text = F.coalesce("_cut", "text")
-    edited = rows.join(cut, "_row", "left").where("_cut is null or _cut != ''")
-    edited = edited.withColumns({"n_chars": F.length(text).cast("long"), "text": text})
-    return edited.select(docs.columns)
+    rows = keyed(docs)
+    cut = repeated_passages.remove_repeated_passages(rows.select(F.col("row").alias("doc_id"), "text"))
+    cut = cut.where("n_removed > 0").select(F.col("doc_id").alias("row"), F.col("text").alias("cut"))
+    edited = rows.join(cut, "row", "left").where("cut is null or cut != ''")
+    text = F.coalesce("cut", "text")
+    changed = F.col("doc").withField("text", text).withField("n_chars", F.length(text).cast("long"))
+    return edited.select(changed.alias("doc")).select("doc.*").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
