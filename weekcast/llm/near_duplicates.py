@@ -9,9 +9,12 @@ all shingles that either has.
 2. Documents with equal sets are one node from here on.
 3. In every band the document that shares most bands with others is the hub. The others are
    compared with it, which joins most of a group of copies with as many pairs as it has members.
-4. What still lies in different components under one key is compared pair by pair through the
-   sketches, and pairs whose sketches are close go on.
-5. Every link is confirmed on the full sets.
+4. Where many documents under one key are still in different components, another of them becomes the hub
+   and those outside its component are compared with it, as long as that finds links. A document meets a few
+   hubs at a time.
+5. What is apart after that is compared pair by pair through set sizes and sketches, and pairs that are close
+   go on.
+6. Every link is confirmed on the full sets.
 
 At a similarity of exactly 0.75 a pair meets in no band once in 200,000 cases; above it, more rarely.
 """
@@ -38,6 +41,8 @@ SKETCH_BITS = 1536
 #: Two sketches of documents at similarity 0.75 differ in about 218 bits, and in more than this many
 #: once in 50,000 cases. At a similarity of 0.6 it is about 310.
 MOST_DIFFERENT_BITS = 291
+PAIRS_PER_DOCUMENT = 8
+HUBS_PER_TURN = 4
 SLICE_BYTES = 2 << 20
 
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, SKETCH_SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -111,6 +116,26 @@ def _differing_bits(a: str, b: str):
     return reduce(lambda x, y: x + y, [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in words])
 
 
+def _may_link():
+    """Whether documents a and b can have a similarity of 0.75, by their set sizes and sketches."""
+    sizes = 4 * F.least("n_a", "n_b") >= 3 * F.greatest("n_a", "n_b")
+    return sizes & (_differing_bits("sketch_a", "sketch_b") <= MOST_DIFFERENT_BITS)
+
+
+def _still_apart(met: DataFrame, part: DataFrame) -> DataFrame:
+    """``key``, ``node`` and ``part`` of documents under keys where several components meet.
+
+    ``crowded`` marks keys with more than PAIRS_PER_DOCUMENT pairs of documents from different components
+    for each of their documents.
+    """
+    grouped = met.join(part, "node", "left").select("key", "node", F.coalesce("component", "node").alias("part"))
+    parts = grouped.groupBy("key", "part").agg(F.count(F.lit(1)).alias("size"))
+    keys = parts.groupBy("key").agg(F.sum("size").alias("all"), F.sum(F.col("size") * F.col("size")).alias("same"), F.count(F.lit(1)).alias("parts"))
+    pairs = (F.col("all") * F.col("all") - F.col("same")) / 2
+    keys = keys.where("parts > 1").select("key", (pairs > PAIRS_PER_DOCUMENT * F.col("all")).alias("crowded"))
+    return grouped.join(keys, "key")
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose full shingle sets have a similarity of 0.75 or more."""
 
@@ -150,7 +175,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     keyed = distinct.select(F.col("doc_id").alias("node"), F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     met = stored(keyed.join(shared, "key"), "bands")
-    sketches = distinct.select(F.col("doc_id").alias("node"), "sketch", "keys").join(
+    sketches = distinct.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "sketch", "keys").join(
         met.select("node").distinct(), "node", "left_semi"
     )
     sketches = stored(sketches, "sketches")
@@ -159,31 +184,39 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     texts = stored(texts, "texts")
 
+    def close(pairs: DataFrame) -> DataFrame:
+        """Pairs whose set sizes and sketches allow a link."""
+        for side in "ab":
+            pairs = pairs.join(sketches.select(F.col("node").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("n", "sketch"))), side)
+        return pairs.where(_may_link()).select("a", "b")
+
     reach = met.groupBy("node").agg(F.sum("n").alias("reach"))
     hubs = met.join(reach, "node").groupBy("key").agg(F.max(F.struct("reach", -F.col("node"))).alias("hub"))
-    to_hub = (
-        met.join(hubs.select("key", (-F.col("hub.col2")).alias("b")), "key")
-        .select(F.col("node").alias("a"), "b").where("a != b").distinct()
-        .join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a")), "a")
-        .join(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b")), "b")
-        .where(_differing_bits("sketch_a", "sketch_b") <= MOST_DIFFERENT_BITS).select("a", "b")
-    )
-    same_id = member.where("doc_id != node").toDF("a", "b")
-    links = stored(confirmed(to_hub, texts), "confirmed")
-    part = connected_components(links)
-
-    grouped = met.join(part, "node", "left").select("key", "node", F.coalesce("component", "node").alias("part"))
-    mixed = grouped.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    rest = stored(grouped.join(mixed.select("key"), "key", "left_semi").join(sketches, "node"), "rest")
-    other = rest.toDF("b", "key", "part_b", "sketch_b", "keys_b")
-    close = (
-        rest.toDF("a", "key", "part_a", "sketch_a", "keys_a").join(other, "key")
-        .where(F.col("part_a") < F.col("part_b"))
-        .where(_differing_bits("sketch_a", "sketch_b") <= MOST_DIFFERENT_BITS)
-        .where(F.col("key") == F.array_min(F.array_intersect("keys_a", "keys_b")))  # each pair once
-        .select("a", "b")
+    to_hub = met.join(hubs.select("key", (-F.col("hub.col2")).alias("b")), "key").select(F.col("node").alias("a"), "b")
+    part = connected_components(confirmed(close(to_hub.where("a != b").distinct()), texts))
+
+    apart, turn = stored(_still_apart(met, part), "apart"), 0
+    while not (crowded := apart.where("crowded")).isEmpty():
+        turn += 1
+        hubs = crowded.groupBy("key").agg(F.max(F.struct(F.xxhash64("node", F.lit(turn)), "node", "part")).alias("hub"))
+        met_hubs = crowded.join(hubs, "key").where("part != hub.part").groupBy(F.col("node").alias("a"))
+        some = F.slice(F.sort_array(F.collect_set(F.struct("hub")), False), 1, HUBS_PER_TURN)
+        to_hub = met_hubs.agg(some.alias("hubs")).select("a", F.explode("hubs.hub.node").alias("b"))
+        new = stored(confirmed(close(to_hub), texts), "new")
+        if new.isEmpty():
+            break
+        part = connected_components(part.toDF("a", "b").union(new))
+        apart = stored(_still_apart(met, part), "apart")
+
+    rest = apart.join(sketches, "node").select("node", "key", "part", "n", "sketch", "keys")
+    rest = stored(rest, "rest")
+    pairs = rest.toDF(*(f"{c}_a" if c != "key" else c for c in rest.columns)).join(
+        rest.toDF(*(f"{c}_b" if c != "key" else c for c in rest.columns)), "key"
     )
-    every = part.toDF("a", "b").union(confirmed(close, texts)).union(same_id)
+    pairs = pairs.where("part_a < part_b").where(_may_link())
+    once = F.col("key") == F.array_min(F.array_intersect("keys_a", "keys_b"))
+    last = confirmed(pairs.where(once).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), texts)
+    every = part.toDF("a", "b").union(last).union(member.where("doc_id != node").toDF("a", "b"))
     component = connected_components(every).toDF("doc_id", "component_id")
     return (
         signed.select("doc_id", "n_shingles").join(component, "doc_id", "left")
