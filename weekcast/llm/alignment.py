@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 
 from weekcast.llm.storage import stored
 from weekcast.llm.text import row_slices, text_bytes
-from weekcast.llm.tokens import ENCODED_AT_ONCE
 
-SLICE_BYTES = 3 << 19
-BUNDLE_SLICES = 4
+SLICE_BYTES = 1 << 20
+BUNDLE_SLICES = 6
 LANE_WORDS = 64
-MOST_WORDS = 400_000
+MOST_WORDS = 250_000
+ENCODED_AT_ONCE = 4_000
 #: A space after a visible character. No token of either kind goes on from one to the other.
 _WORD_START = r"([\pL\pM\pN\pP\pS]) "
 
@@ -261,6 +261,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
             _LOADED[key] = Vocabularies(*key)
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
+            pa.default_memory_pool().release_unused()
             for start, stop in row_slices(batch.column(1), SLICE_BYTES):
                 part = batch.slice(start, stop - start)
                 bundle = np.full(len(part), number // BUNDLE_SLICES)
