@@ -12,8 +12,9 @@ all shingles that either has.
 4. Where many documents under one key are still in different components, another of them becomes the hub
    and those outside its component are compared with it, as long as that finds links. A document meets a few
    hubs at a time.
-5. What is apart after that is compared pair by pair through set sizes and sketches, and pairs that are close
-   go on.
+5. What is apart after that is compared pair by pair through set sizes and sketches. Under keys where many
+   documents are apart, the pairs that are close there must also hold enough common shingles, so a large group
+   of documents just below the threshold leaves no rows.
 6. Every link is confirmed on the full sets.
 
 At a similarity of exactly 0.75 a pair meets in no band once in 200,000 cases; above it, more rarely.
@@ -43,6 +44,8 @@ SKETCH_BITS = 1536
 MOST_DIFFERENT_BITS = 291
 PAIRS_PER_DOCUMENT = 8
 HUBS_PER_TURN = 4
+#: Larger sets do not travel with their documents; pairs of them are compared in the last step alone.
+MOST_CARRIED_SHINGLES = 1024
 SLICE_BYTES = 2 << 20
 
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, SKETCH_SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -112,8 +115,9 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def _differing_bits(a: str, b: str):
+    # F.get has no bounds error to raise: with it the join's loop stays below the 8000 bytes that the JVM compiles.
     words = range(SKETCH_BITS // 64)
-    return reduce(lambda x, y: x + y, [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in words])
+    return reduce(lambda x, y: x + y, [F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in words])
 
 
 def _may_link():
@@ -136,6 +140,17 @@ def _still_apart(met: DataFrame, part: DataFrame) -> DataFrame:
     return grouped.join(keys, "key")
 
 
+def _carried_sets(texts: DataFrame) -> DataFrame:
+    """``node`` and ``shingles`` of documents with at most MOST_CARRIED_SHINGLES shingles."""
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [own.view(np.int64) if len(own) <= MOST_CARRIED_SHINGLES else None for own in shingle_sets(batch.column(1))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["node", "shingles"])
+
+    return texts.select("doc_id", "text").mapInArrow(sets, "node long, shingles array<long>").where("shingles is not null")
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose full shingle sets have a similarity of 0.75 or more."""
 
@@ -208,14 +223,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         part = connected_components(part.toDF("a", "b").union(new))
         apart = stored(_still_apart(met, part), "apart")
 
-    rest = apart.join(sketches, "node").select("node", "key", "part", "n", "sketch", "keys")
-    rest = stored(rest, "rest")
+    many = crowded.select(F.col("node").alias("doc_id")).distinct()
+    sets = _carried_sets(texts.join(many, "doc_id", "left_semi")).groupBy("node").agg(F.first("shingles").alias("shingles"))
+    rest = apart.join(sketches, "node").join(sets, "node", "left")
+    rest = stored(rest.select("node", "key", "part", "n", "sketch", "keys", "shingles"), "rest")
     pairs = rest.toDF(*(f"{c}_a" if c != "key" else c for c in rest.columns)).join(
         rest.toDF(*(f"{c}_b" if c != "key" else c for c in rest.columns)), "key"
     )
     pairs = pairs.where("part_a < part_b").where(_may_link())
     once = F.col("key") == F.array_min(F.array_intersect("keys_a", "keys_b"))
-    last = confirmed(pairs.where(once).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), texts)
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    enough = F.coalesce(7 * common >= 3 * (F.col("n_a") + F.col("n_b")), F.lit(True))  # 0.75 of the union
+    last = confirmed(pairs.where(once).where(enough).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), texts)
     every = part.toDF("a", "b").union(last).union(member.where("doc_id != node").toDF("a", "b"))
     component = connected_components(every).toDF("doc_id", "component_id")
     return (
