@@ -106,9 +106,10 @@ def plain_components(texts):
     return group, sets
 
 
-@pytest.mark.parametrize("crowd", [8, 0])
-def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, monkeypatch, crowd):
+@pytest.mark.parametrize("crowd, carried", [(8, 1024), (0, 1024), (0, 76)])
+def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, monkeypatch, crowd, carried):
     monkeypatch.setattr(near_duplicates, "PAIRS_PER_DOCUMENT", crowd)
+    monkeypatch.setattr(near_duplicates, "MOST_CARRIED_SHINGLES", carried)
     draw, texts = random.Random(3), [None, "", "One two", "one TWO", "one"]
     for base in sentences(4, 12, 80):
         for edits in (0, 0, 1, 2, 3, 5, 9):
