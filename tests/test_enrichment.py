@@ -204,3 +204,25 @@ def test_publish_refuses_managed_tables(spark):
         publish_table(spark, "managed_probe", "/unused")
     assert spark.read.table("managed_probe").count() == 1
     spark.sql("DROP TABLE managed_probe")
+
+
+def test_one_csv_file_is_written_by_many_tasks(spark, scratch):
+    # Made-up rows with everything that needs quoting.
+    rows = spark.range(0, 1000, 1, 7).select(
+        F.col("id").cast("string").alias("a,b"),
+        F.expr("CASE id % 5 WHEN 0 THEN null WHEN 1 THEN '' WHEN 2 THEN 'x,\"y\"' WHEN 3 THEN ' é\\n' ELSE 'z' END").alias("t"))
+    tasks = spark.sparkContext.statusTracker()
+    for _ in range(2):  # the second run replaces the first
+        spark.sparkContext.setJobGroup(scratch, "one file")
+        files.write_large_csv(rows, f"{scratch}/one")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = [tasks.getStageInfo(s) for j in tasks.getJobIdsForGroup(scratch) for s in tasks.getJobInfo(j).stageIds]
+    assert min(s.numTasks for s in sorted(stages, key=lambda s: -s.numTasks)[:4]) >= 7
+    assert os.listdir(scratch) == ["one"]
+    one, = glob.glob(f"{scratch}/one/part-*")
+    files.write_csv(rows, f"{scratch}/plain", single_file=True)
+    plain = glob.glob(f"{scratch}/plain/part-*")[0]
+    head, body = (open(p, "rb").read().split(b"\n", 1) for p in (one, plain))
+    assert head[0] == body[0] and sorted(head[1]) == sorted(body[1])
+    back = files.read_back_csv(spark, f"{scratch}/one", ["a,b", "t"])
+    assert sorted(back.collect(), key=str) == sorted(rows.collect(), key=str)

@@ -95,7 +95,7 @@ def build_enriched_export(spark: SparkSession, sales: DataFrame, regions: DataFr
         catalog.publish_table(spark, table, f"{out}/enriched")
     if jdbc:
         write_jdbc(stored, jdbc["url"], jdbc["table"], jdbc["properties"])
-    files.write_csv(stored, f"{out}/csv", header=True, encoding="UTF-8", single_file=True)
+    files.write_large_csv(stored, f"{out}/csv")
     files.write_text(stored, f"{out}/text")
     return stored
 
