@@ -3,6 +3,7 @@
 from weekcast.functions.numbers import (
     cap_above,
     double_text,
+    number_or_infinity,
     parse_number,
     round_half_up_units,
     strip_space,
@@ -22,6 +23,7 @@ __all__ = [
     "digits_to_int",
     "double_text",
     "is_six_digits",
+    "number_or_infinity",
     "parse_label",
     "parse_number",
     "round_half_up_units",

@@ -48,8 +48,9 @@ def region_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Store regions in five clusters of like seasonal profiles."""
     sales = cleaning.usable_sales(read_table(spark, folder, "weekly_sellout"))
     run = run_folder(spark, "region_clusters")
-    profiles = written(spark, clusters.region_profiles(sales.select("regionid", "product", "yearweek", "qty")),
-                       f"{run}/profiles")
+    # Profiles read the rows twice; stored, they are parsed once.
+    rows = written(spark, sales.select("regionid", "product", "yearweek", "qty"), f"{run}/rows")
+    profiles = written(spark, clusters.region_profiles(rows), f"{run}/profiles")
     return clusters.cluster_profiles(profiles, REGION_CLUSTERS).select("regionid", "cluster", "profile")
 
 
