@@ -23,3 +23,8 @@ def test_report_takes_tables_and_statement_from_the_caller(spark, small):
     got = reports.area_plan_report(spark, small, ["product_master"],
                                    "SELECT count(*) AS n FROM {product_master}")
     assert got.first().n > 0
+
+
+def test_valued_loads_are_read_once(spark, small):
+    plan = reports.sellout_value(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [regionid") == 1

@@ -58,25 +58,26 @@ def area_plan_report(spark: SparkSession, folder: str, tables: Sequence[str] = A
     return query_tables(spark, sql, **{name: read_table(spark, folder, name) for name in tables})
 
 
-def quotes_in_force(weeks: DataFrame, quotes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For every row of ``weeks`` (``keys``, ``yearweek``) the latest ``quote`` up to that week.
+def with_quote(loads: DataFrame, quotes: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Adds to every row of ``loads`` the latest ``quote`` of its ``keys`` up to its ``yearweek``, as ``name``.
 
-    Both sides hold one row per key and week, so a window is as long as the calendar.
+    ``quotes`` hold one ``quote`` per key and week. Each applies until the next one of its key, so at most
+    one of them meets a load, and a key with very many loads can be split over tasks.
     """
-    both = weeks.select(*keys, "yearweek", F.lit(None).cast(quotes.schema["quote"].dataType).alias("quote"))
-    both = both.unionByName(quotes.select(*keys, "yearweek", "quote"))
-    merged = both.groupBy(*keys, "yearweek").agg(F.max("quote").alias("quote"))
-    order = Window.partitionBy(*keys).orderBy("yearweek")
-    known = merged.withColumn("quote", F.last("quote", ignorenulls=True).over(order))
-    return known.where(F.col("quote").isNotNull())
+    following = F.lead("yearweek").over(Window.partitionBy(*keys).orderBy("yearweek"))
+    spans = quotes.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("yearweek").alias("_from"),
+                          following.alias("_until"), F.col("quote").alias(name))
+    met = (F.col("yearweek") >= F.col("_from")) & (F.col("_until").isNull() | (F.col("yearweek") < F.col("_until")))
+    for key in keys:
+        met = (F.col(key) == F.col(f"_{key}")) & met
+    return loads.join(spans, met, "left").drop("_from", "_until", *[f"_{k}" for k in keys])
 
 
 def value_loads(sales: DataFrame, quotes: DataFrame) -> DataFrame:
     """Every usable load with the store price of its week and its value at that price.
 
     The region's own latest quote goes first, a quote without a region stands in where there is none.
-    Quotes are looked up once per product, region and week and joined back by equality, so a
-    product with very many loads can be split over tasks.
+    The loads are read once.
     """
     loads = cleaning.usable_sales(sales).select("idx", "regionid", "product", "yearweek", "qty")
     loads = loads.dropDuplicates(["idx"])
@@ -89,14 +90,9 @@ def value_loads(sales: DataFrame, quotes: DataFrame) -> DataFrame:
     store = store.groupBy(F.col("product_id").alias("product"), "regionid", "yearweek").agg(
         F.max(quote).alias("quote"))
 
-    own_keys, national_keys = ["product", "regionid"], ["product"]
-    own = quotes_in_force(loads.where("regionid is not null").select(*own_keys, "yearweek").distinct(),
-                          store.where("regionid is not null"), own_keys)
-    national = quotes_in_force(loads.select(*national_keys, "yearweek").distinct(),
-                               store.where("regionid is null"), national_keys)
-    priced = (loads.join(own.withColumnRenamed("quote", "_own"), [*own_keys, "yearweek"], "left")
-              .join(national.withColumnRenamed("quote", "_national"), [*national_keys, "yearweek"], "left")
-              .withColumn("_quote", F.coalesce("_own", "_national")))
+    priced = with_quote(loads, store.where("regionid is not null"), ["product", "regionid"], "_own")
+    priced = with_quote(priced, store.where("regionid is null"), ["product"], "_national")
+    priced = priced.withColumn("_quote", F.coalesce("_own", "_national"))
     return priced.select("idx", "regionid", "product", "yearweek", "qty", "_quote.quote_id",
                          "_quote.unit_price", (F.col("qty") * F.col("_quote.unit_price")).alias("amount"))
 
