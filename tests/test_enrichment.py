@@ -226,3 +226,12 @@ def test_one_csv_file_is_written_by_many_tasks(spark, scratch):
     assert head[0] == body[0] and sorted(head[1]) == sorted(body[1])
     back = files.read_back_csv(spark, f"{scratch}/one", ["a,b", "t"])
     assert sorted(back.collect(), key=str) == sorted(rows.collect(), key=str)
+
+
+def test_csv_parts_have_a_bounded_number_of_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "PART_ROWS", 100)
+    rows = spark.range(0, 1000, 1, 2).select(F.col("id").cast("string"))
+    files.write_csv(rows, f"{scratch}/parts")
+    sizes = [len(open(p).readlines()) for p in glob.glob(f"{scratch}/parts/part-*")]
+    assert sizes == [101] * 10
+    assert sorted(files.read_back_csv(spark, f"{scratch}/parts", ["id"]).collect()) == sorted(rows.collect())
