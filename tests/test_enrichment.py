@@ -7,6 +7,7 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, duckdb_rows
@@ -15,6 +16,7 @@ from weekcast.operators import enrich, pricing
 from weekcast.plans import enrichment as e
 from weekcast.plans import pricing as pr
 from weekcast.sources import files
+from weekcast.sources.tables import read_table
 
 CASES = [
     (e.join_product_inner, e.JOIN_PRODUCT_INNER_SQL),
@@ -235,3 +237,18 @@ def test_csv_parts_have_a_bounded_number_of_rows(spark, scratch, monkeypatch):
     sizes = [len(open(p).readlines()) for p in glob.glob(f"{scratch}/parts/part-*")]
     assert sizes == [101] * 10
     assert sorted(files.read_back_csv(spark, f"{scratch}/parts", ["id"]).collect()) == sorted(rows.collect())
+
+
+def test_validated_rows_are_written_without_a_sort(spark, small, scratch, monkeypatch):
+    setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def recorded(self, path, *args, **options):
+        seen.append(spark.conf.get(setting))
+        return write(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    before = spark.conf.get(setting)
+    sales = read_table(spark, small, "weekly_sellout")
+    assert e.build_validated_sales(spark, sales, scratch).count() == sales.count()
+    assert seen == ["2"]  # a file open for either status
+    assert spark.conf.get(setting) == before

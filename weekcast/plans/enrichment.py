@@ -64,7 +64,14 @@ def build_validated_sales(spark: SparkSession, sales: DataFrame, out: str) -> Da
     """
     status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
     checked = cleaning.check_sales(sales).withColumn("status", status)
-    checked.write.mode("overwrite").partitionBy("status").parquet(f"{out}/validated")
+    # With a file open per status, tasks need not sort their rows by status first.
+    files_open = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(files_open)
+    spark.conf.set(files_open, "2")
+    try:
+        checked.write.mode("overwrite").partitionBy("status").parquet(f"{out}/validated")
+    finally:
+        spark.conf.set(files_open, before)
     return spark.read.schema(checked.schema).parquet(f"{out}/validated").select(
         "regionid", "product", "yearweek", "qty", "idx", "loaded_at", "qty_num", "reason")
 
