@@ -77,23 +77,20 @@ def cluster_profiles(profiles: DataFrame, k: int = 5, seed: int = 1) -> DataFram
 
     Spark's k-means finds the first centres and :func:`settle` finishes them. Equal profiles share a
     cluster; with at most ``k`` different ones, each is a cluster of its own. Different profiles are cached
-    for the rounds; ``profiles`` itself is read twice.
+    while they settle; ``profiles`` is read several times before that, so pass a stored or cached table.
     """
-    different = profiles.groupBy("profile").agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        centres = _centres(different, k, seed)
-    finally:
-        different.unpersist()
-    if not centres:
-        return profiles.withColumn("cluster", F.lit(None).cast("int"))
-    return profiles.withColumn("cluster", (_nearest(centres)["cluster"] + 1).cast("int"))
-
-
-def _centres(different: DataFrame, k: int, seed: int) -> list[list[float]]:
-    """The settled centres of different profiles, each with its number of regions (``n``)."""
+    different = profiles.groupBy("profile").agg(F.count(F.lit(1)).alias("n"))
     few = [list(row["profile"]) for row in different.select("profile").limit(k + 1).collect()]
+    if not few:
+        return profiles.withColumn("cluster", F.lit(None).cast("int"))
     if len(few) <= k:
-        return sorted(few)
-    points = different.select(array_to_vector("profile").alias("features"), F.col("n").cast("double"))
-    model = KMeans(k=k, seed=seed, weightCol="n", maxIter=50, tol=1e-9).fit(points)
-    return settle(different, [centre.tolist() for centre in model.clusterCenters()], k)
+        centres = sorted(few)
+    else:
+        points = different.select(array_to_vector("profile").alias("features"), F.col("n").cast("double"))
+        model = KMeans(k=k, seed=seed, weightCol="n", maxIter=50, tol=1e-9).fit(points)
+        different.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            centres = settle(different, [centre.tolist() for centre in model.clusterCenters()], k)
+        finally:
+            different.unpersist()
+    return profiles.withColumn("cluster", (_nearest(centres)["cluster"] + 1).cast("int"))
