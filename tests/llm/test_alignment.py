@@ -90,6 +90,19 @@ def test_counts_are_those_of_the_whole_corpus(spark, tmp_path):
     assert found_rows(spark, str(tmp_path)) == expected_rows(TEXTS)
 
 
+def test_tasks_of_a_worker_share_the_vocabularies(spark):
+    def kept(batches):
+        from weekcast.llm import alignment
+
+        rows = sum(batch.num_rows for batch in batches)
+        yield pa.RecordBatch.from_pydict({"rows": [rows], "kept": [len(alignment._LOADED)]})
+
+    docs = spark.range(16, numPartitions=16).selectExpr("id AS doc_id", "concat('same words ', id) AS text")
+    assert alignment.align_tokens(docs, *FILES).where("n_a > 0").count() == 16
+    found = spark.range(16, numPartitions=16).mapInArrow(kept, "rows long, kept long").collect()
+    assert sum(row["rows"] for row in found) == 16 and max(row["kept"] for row in found) == 1
+
+
 def test_real_documents_and_an_empty_table(spark, tmp_path):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
     some = docs.where("length(text) < 600").toPandas().sort_values("doc_id")

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +32,10 @@ BUNDLE_SLICES = 6
 LANE_WORDS = 64
 MOST_WORDS = 250_000
 ENCODED_AT_ONCE = 4_000
+JOINED_WORDS = 64
 #: A space after a visible character. No token of either kind goes on from one to the other.
 _WORD_START = r"([\pL\pM\pN\pP\pS]) "
+_WORD_END = r"[\pL\pM\pN\pP\pS]\z"
 
 ALIGNED = (
     "bundle long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
@@ -72,20 +74,33 @@ class Side:
         self.bytes = np.frombuffer(b"".join(values), np.uint8)
         self.flat, self.limits = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
-    def learn(self, ids: list[list[int]], raw: np.ndarray, raw_limits: np.ndarray) -> np.ndarray:
-        """Keep the ids of new words; says for each word whether its tokens spell its bytes."""
+    def spell(
+        self, ids: list[list[int]], raw: np.ndarray, limits: np.ndarray, joined: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Token ids of words, how many each has, and whether they spell its bytes.
+
+        ``ids`` are those of texts of ``joined`` words each. Where the tokens of a text do not spell it or one goes
+        on from a word to the next, none of its words counts as spelt.
+        """
+        first = np.arange(0, len(limits) - 1, joined)
+        lengths = np.diff(np.append(limits[first], limits[-1]))
         counts = np.fromiter(map(len, ids), np.int64, len(ids))
         flat = np.fromiter(chain.from_iterable(ids), np.int32, int(counts.sum()))
-        self.flat = np.append(self.flat, flat)
-        self.limits = np.append(self.limits, self.limits[-1] + np.cumsum(counts))
         owner = np.repeat(np.arange(len(ids)), counts)
-        lengths = np.diff(raw_limits)
         spelt = np.bincount(owner, self.sizes[flat], len(ids)) == lengths
-        flat = flat[spelt[owner]]
+        flat, owner = flat[spelt[owner]], owner[spelt[owner]]
         chars = self.bytes[_ranges(self.begin[flat], self.sizes[flat])]
         wrong = np.repeat(np.arange(len(ids)), lengths * spelt)[chars != raw[np.repeat(spelt, lengths)]]
+        ends = np.cumsum(self.sizes[flat]) + np.cumsum(lengths * ~spelt)[owner]
+        at = np.searchsorted(ends, limits, "right")
+        spelt &= np.logical_and.reduceat(np.append(0, ends)[at[1:]] == limits[1:], first)
         spelt[wrong] = False
-        return spelt
+        return flat, np.diff(at), np.repeat(spelt, joined)[: len(limits) - 1]
+
+    def keep(self, flat: np.ndarray, counts: np.ndarray) -> None:
+        """Remember the ids of new words."""
+        self.flat = np.append(self.flat, flat)
+        self.limits = np.append(self.limits, self.limits[-1] + np.cumsum(counts))
 
     def tokens(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a sequence of words, and where each word's ids begin and the last one's end."""
@@ -114,6 +129,8 @@ class Vocabularies:
         self.a_coder.encode_special_tokens = True
         self.b_coder = sentencepiece.SentencePieceProcessor(model_file=pieces)
         self.values = byte_level_values(self.a_coder), piece_values(self.b_coder)
+        labels = np.array([str(i) for i in range(max(map(len, self.values)))], "S")
+        self.labels = labels.view(np.uint8).reshape(len(labels), -1)
         self.most_words = most_words
         self.forget()
 
@@ -122,20 +139,32 @@ class Vocabularies:
         self.a, self.b = (Side(values) for values in self.values)
         self.spelt = np.zeros(0, bool)
 
+    def _learn(self, words: list[str], joined: int) -> list[str]:
+        """Encode new words in texts of ``joined`` words; returns those that must be encoded alone."""
+        texts = ["".join(words[i : i + joined]) for i in range(0, len(words), joined)]
+        raw = text_bytes(pa.array(words))
+        a = self.a.spell([e.ids for e in self.a_coder.encode_batch_fast(texts, add_special_tokens=False)], *raw, joined)
+        b = self.b.spell(self.b_coder.encode([text[1:] for text in texts], num_threads=1), *raw, joined)
+        spelt = a[2] & b[2]
+        done = spelt | (joined == 1)
+        for side, (flat, counts, _) in ((self.a, a), (self.b, b)):
+            side.keep(flat[np.repeat(done, counts)], counts[done])
+        self.known.update(zip(compress(words, done), range(len(self.known), len(self.known) + len(words))))
+        self.spelt = np.append(self.spelt, spelt[done])
+        return list(compress(words, ~done))
+
     def places(self, words: pa.Array) -> np.ndarray:
         """Where each word, which starts with a space, is remembered. New ones are encoded."""
         coded = words.dictionary_encode()
         strings = coded.dictionary.to_numpy(False).tolist()
         if len(self.known) + len(strings) > self.most_words:
             self.forget()
-        unknown = [word for word in strings if word not in self.known]
-        for start in range(0, len(unknown), ENCODED_AT_ONCE):
-            new = unknown[start : start + ENCODED_AT_ONCE]
-            raw = text_bytes(pa.array(new))
-            a = self.a.learn([e.ids for e in self.a_coder.encode_batch_fast(new, add_special_tokens=False)], *raw)
-            b = self.b.learn(self.b_coder.encode([word[1:] for word in new], num_threads=1), *raw)
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.spelt = np.append(self.spelt, a & b)
+        unknown = np.fromiter((word not in self.known for word in strings), bool, len(strings))
+        ended = pc.match_substring_regex(coded.dictionary, _WORD_END).to_numpy(False)
+        alone = list(compress(strings, unknown & ~ended))
+        for joined, new in ((JOINED_WORDS, list(compress(strings, unknown & ended))), (1, alone)):
+            for start in range(0, len(new), ENCODED_AT_ONCE):
+                alone += self._learn(new[start : start + ENCODED_AT_ONCE], joined)
         at = np.fromiter(map(self.known.__getitem__, strings), np.int64, len(strings))
         return at[coded.indices.to_numpy()] if len(strings) else np.zeros(0, np.int64)
 
@@ -229,11 +258,9 @@ def align_slice(known: Vocabularies, texts: pa.Array) -> dict[str, pa.Array]:
     pair, times = np.unique(pair, return_counts=True)
     held, pair = np.divmod(pair, len(known.a.sizes) * width)
     pair_limits = pa.array(np.searchsorted(held, np.arange(len(texts) + 1)), pa.int32())
-    labels = np.array([str(i) for i in range(max(len(known.a.sizes), width))], "S")
-    labels = labels.view(np.uint8).reshape(len(labels), -1)
     counts = [np.diff(limits[0]), np.diff(limits[1]), np.diff(np.searchsorted(cuts[0], limits[0])), linked]
     return dict(zip(("n_a", "n_b", "n_groups", "n_links"), map(pa.array, counts))) | {
-        "groups": _group_texts(ids, cuts, limits, labels),
+        "groups": _group_texts(ids, cuts, limits, known.labels),
         "pairs": pa.ListArray.from_arrays(pair_limits, pa.array(pair // width << 32 | pair % width)),
         "times": pa.ListArray.from_arrays(pair_limits, pa.array(times.astype(np.int32))),
     }
@@ -242,6 +269,19 @@ def align_slice(known: Vocabularies, texts: pa.Array) -> dict[str, pa.Array]:
 _LOADED: dict[tuple[str, str], Vocabularies] = {}
 
 
+def loaded(byte_level: str, pieces: str) -> Vocabularies:
+    """The vocabularies of two files, kept for all batches and tasks of a Python worker.
+
+    Tasks must get them through this function: a function nested in another is sent to each task with its own
+    copy of the globals that it names.
+    """
+    key = (byte_level, pieces)
+    if key not in _LOADED:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        _LOADED[key] = Vocabularies(*key)
+    return _LOADED[key]
+
+
 def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     """The tokens of every text under two vocabularies, and how they overlap.
 
@@ -256,9 +296,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     """
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = (byte_level, pieces)
-        if key not in _LOADED:
-            _LOADED[key] = Vocabularies(*key)
+        known = loaded(byte_level, pieces)
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             pa.default_memory_pool().release_unused()
@@ -266,7 +304,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
                 part = batch.slice(start, stop - start)
                 bundle = np.full(len(part), number // BUNDLE_SLICES)
                 columns = {"bundle": pa.array(bundle), "doc_id": part.column(0)}
-                yield pa.RecordBatch.from_pydict(columns | align_slice(_LOADED[key], part.column(1)))
+                yield pa.RecordBatch.from_pydict(columns | align_slice(known, part.column(1)))
                 number += 1
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(aligned, ALIGNED)
